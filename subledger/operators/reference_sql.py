@@ -1,19 +1,22 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
 
 Each ``sql/<query>.sql`` file computes one query's result from the tables,
-registered as views under their own names.
+registered as views under their own names.  A file may name another query's
+result as ``{{query}}``; it is replaced by that query's SQL in parentheses.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
 def reference_sql(name: str) -> str:
     with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
-        return f.read()
+        text = f.read()
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: "(" + reference_sql(m.group(1)) + ")", text)
 
 
 def reference_sql_all() -> dict[str, str]:
