@@ -445,3 +445,9 @@ def streaming_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     start_engagement(spark, glob_for(table_path(data_dir, "product_events")), out,
                      os.path.join(run, "checkpoint")).awaitTermination()
     return spark.read.parquet(out)
+
+
+def invoice_schedule_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice schedule with calendar-month steps: one invoice per month, none skipped."""
+    return prepare.invoice_schedule(read_base(spark, data_dir, "base_subscriptions"),
+                                    read_base(spark, data_dir, "base_customers"), AS_OF, step="calendar")
