@@ -319,10 +319,11 @@ def late_arriving_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_arriving_events(_logs(spark, data_dir))
 
 
-def _seeded_store(spark: SparkSession, data_dir: str, purpose: str) -> tuple[str, str]:
+def _seeded_store(spark: SparkSession, data_dir: str, purpose: str,
+                  logs: tuple[str, ...] = LOGS) -> tuple[str, str]:
     run = shared_dir(spark, purpose)
     root = os.path.join(run, "bronze")
-    bronze.seed_store(spark, data_dir, root)
+    bronze.seed_store(spark, data_dir, root, logs)
     return run, root
 
 
@@ -334,7 +335,7 @@ def bootstrap_bronze_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_one(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    run, root = _seeded_store(spark, data_dir, f"ingest-{log}")
+    run, root = _seeded_store(spark, data_dir, f"ingest-{log}", (log,))
     loading.load_landing(spark, root, log, read_landing(spark, data_dir, log), os.path.join(run, "load"), LOAD_TIME)
     return bronze.read_store_log(spark, root, log)
 
@@ -388,7 +389,7 @@ def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_billing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive billing events from the base tables and append them (twice: the rerun inserts nothing)."""
-    run, root = _seeded_store(spark, data_dir, "publish-billing")
+    run, root = _seeded_store(spark, data_dir, "publish-billing", ("billing",))
     derived = loading.billing_events_from_base(read_base(spark, data_dir, "base_subscriptions"),
                                                read_base(spark, data_dir, "base_customers"),
                                                read_base(spark, data_dir, "base_invoices_payments"))
@@ -399,7 +400,7 @@ def publish_billing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive payment events from the base invoices and append them (twice: the rerun inserts nothing)."""
-    run, root = _seeded_store(spark, data_dir, "publish-payment")
+    run, root = _seeded_store(spark, data_dir, "publish-payment", ("payment",))
     derived = loading.payment_events_from_base(read_base(spark, data_dir, "base_invoices_payments"))
     for i in range(2):
         loading.publish_events(spark, root, "payment", derived, os.path.join(run, f"publish-{i}"), LOAD_TIME)
@@ -411,7 +412,7 @@ def publish_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_one(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
     from subledger.streaming.ingest import run_landing_stream
     from subledger.streaming.marts import glob_for
-    run, root = _seeded_store(spark, data_dir, f"stream-{log}")
+    run, root = _seeded_store(spark, data_dir, f"stream-{log}", (log,))
     run_landing_stream(spark, glob_for(table_path(data_dir, f"{log}_landing")), root, log,
                        os.path.join(run, "checkpoint"), os.path.join(run, "work"), LOAD_TIME)
     return bronze.read_store_log(spark, root, log)

@@ -65,9 +65,9 @@ def store_catalog(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def seed_store(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Make a writable store at ``root`` holding the logs stored under ``data_dir``."""
-    for log in LOGS:
+def seed_store(spark: SparkSession, data_dir: str, root: str, logs: tuple[str, ...] = LOGS) -> str:
+    """Make a writable store at ``root`` holding the given logs stored under ``data_dir``."""
+    for log in logs:
         read_log(spark, data_dir, log).write.mode("errorifexists").parquet(log_path(root, log))
     return root
 
