@@ -118,15 +118,20 @@ def mart_payment_reliability_plan_monthly(billing: DataFrame, payments: DataFram
 
 
 def mart_failure_reason_monthly(payments: DataFrame) -> DataFrame:
-    """Distinct failed invoices per (month, payload reason) against all terminal invoices of the month."""
+    """Distinct failed invoices per (month, payload reason) against all terminal invoices of the month.
+
+    One aggregation per (month, invoice) gathers the invoice's set of failure
+    reasons that month (a handful at most, however often a row repeats);
+    both the month totals and the per-reason counts are then counts of those
+    rows, so the log is scanned once.
+    """
     name = F.col("event_name")
-    term = payments.where(name.isin(SUCCEEDED, FAILED)).select(
-        utc_month("event_ts").alias("month_start"), "invoice_id",
-        F.when(name == FAILED, payload_reason("raw_payload")).alias("reason"))
-    totals = term.groupBy("month_start").agg(F.count_distinct("invoice_id").alias("total_invoices"))
-    failed = (term.where(F.col("reason").isNotNull())
-              .groupBy("month_start", F.col("reason").alias("failure_reason"))
-              .agg(F.count_distinct("invoice_id").alias("failed_invoices")))
+    per_pair = (payments.where(name.isin(SUCCEEDED, FAILED))
+                .groupBy(utc_month("event_ts").alias("month_start"), "invoice_id")
+                .agg(F.collect_set(F.when(name == FAILED, payload_reason("raw_payload"))).alias("reasons")))
+    totals = per_pair.groupBy("month_start").agg(F.count(F.lit(1)).alias("total_invoices"))
+    failed = (per_pair.select("month_start", F.explode("reasons").alias("failure_reason"))
+              .groupBy("month_start", "failure_reason").agg(F.count(F.lit(1)).alias("failed_invoices")))
     return (failed.join(totals, "month_start", "inner")
             .select("month_start", "failure_reason", "failed_invoices", "total_invoices",
                     div_or_null("failed_invoices", "total_invoices").alias("failure_rate_pct")))

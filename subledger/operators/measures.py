@@ -132,13 +132,20 @@ def recoverable_revenue(billing: DataFrame, payments: DataFrame, rate: float = 1
 
 
 def recoverable_revenue_by_reason(billing: DataFrame, payments: DataFrame) -> DataFrame:
-    """Unrecovered failed amounts per reason of each invoice's latest failed event, ranked."""
-    last_fail = (payments.where(F.col("event_name") == FAILED)
-                 .groupBy("invoice_id")
-                 .agg(F.max(F.struct("event_ts", "event_id", "raw_payload")).alias("r"))
-                 .select("invoice_id", payload_reason("r.raw_payload").alias("failure_reason")))
-    unrec = unrecovered_invoices(payments).join(last_fail, "invoice_id", "inner")
-    rows = first_invoice_rows(billing).join(unrec, "invoice_id", "inner")
+    """Unrecovered failed amounts per reason of each invoice's latest failed event, ranked.
+
+    One aggregation per invoice yields both outcome flags and the latest
+    failed event's reason (parsed before the shuffle, so payloads never
+    travel); it joins the first invoice_created rows on the shared key.
+    """
+    name = F.col("event_name")
+    last_fail = F.max(F.when(name == FAILED, F.struct("event_ts", "event_id",
+                                                      payload_reason("raw_payload").alias("reason"))))
+    per_inv = (payments.where(name.isin(SUCCEEDED, FAILED)).groupBy("invoice_id")
+               .agg(F.max(name == SUCCEEDED).alias("paid"), last_fail.alias("last"))
+               .where(~F.col("paid") & F.col("last").isNotNull())
+               .select("invoice_id", F.col("last.reason").alias("failure_reason")))
+    rows = first_invoice_rows(billing).join(per_inv, "invoice_id", "inner")
     agg = rows.groupBy("failure_reason").agg(
         F.count(F.lit(1)).alias("failed_invoices"),
         F.sum("amount_usd").cast(T.DecimalType(22, 2)).alias("failed_amount_usd"))

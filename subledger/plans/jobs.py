@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -353,10 +354,18 @@ def ingest_product_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_all(spark: SparkSession, data_dir: str, purpose: str) -> tuple[str, str]:
-    run, root = _seeded_store(spark, data_dir, purpose)
-    for log in LOGS:
+    """Seed a store and load all three landing tables; the logs are independent, so they load concurrently."""
+    run = shared_dir(spark, purpose)
+    root = os.path.join(run, "bronze")
+
+    def one(log: str) -> None:
+        bronze.seed_store(spark, data_dir, root, (log,))
         loading.load_landing(spark, root, log, read_landing(spark, data_dir, log),
                              os.path.join(run, f"load-{log}"), LOAD_TIME)
+
+    with ThreadPoolExecutor(max_workers=len(LOGS)) as pool:
+        for f in [pool.submit(one, log) for log in LOGS]:
+            f.result()
     return run, root
 
 
