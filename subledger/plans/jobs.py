@@ -461,3 +461,26 @@ def invoice_schedule_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice schedule with calendar-month steps: one invoice per month, none skipped."""
     return prepare.invoice_schedule(read_base(spark, data_dir, "base_subscriptions"),
                                     read_base(spark, data_dir, "base_customers"), AS_OF, step="calendar")
+
+
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of rejected landed batches, per log, with the rules each row breaks."""
+    frames = []
+    for log in LOGS:
+        q = ingest.quarantine(read_landing(spark, data_dir, log), log)
+        frames.append(q.select(F.lit(log).alias("log"), "load_batch", "arrival_seq", "event_id",
+                               "null_bad", "range_bad", "payload_bad", "raw_payload"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def landing_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed batches into a copy of the logs and report, per batch, rows submitted and inserted."""
+    run, _ = _ingest_all(spark, data_dir, "load-report")
+    out = None
+    for log in LOGS:
+        r = spark.read.parquet(os.path.join(run, f"load-{log}", f"report_{log}"))
+        out = r if out is None else out.unionByName(r)
+    return out

@@ -57,3 +57,20 @@ def write_base_csv(df: DataFrame, path: str) -> None:
      .option("nullValue", "").option("emptyValue", "")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("dateFormat", "yyyy-MM-dd").csv(path))
+
+
+def read_log_jdbc(spark: SparkSession, url: str, table: str, log: str, properties: dict[str, str],
+                  partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                  num_partitions: int = 64) -> DataFrame:
+    """Scan one event log kept in a relational warehouse, in the log's declared types.
+
+    With a numeric ``partition_column`` and its bounds, the scan is split into
+    ``num_partitions`` parallel range queries instead of one connection.
+    """
+    reader = spark.read.options(**properties)
+    if partition_column:
+        df = reader.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                         numPartitions=num_partitions)
+    else:
+        df = reader.jdbc(url, table)
+    return _conform(df, log_schema(log))

@@ -61,3 +61,15 @@ def test_rerun_duplicates_match_grouping_in_pandas(spark, data_root, folder):
                 first = g.sort_values(["ingested_ts", "event_id"]).iloc[0]
                 expected[first.event_id] = len(g)
         assert {k: r.copies for k, r in got.items()} == expected
+
+
+def test_quarantine_holds_exactly_the_rejected_batches(spark, data_root):
+    from subledger.plans import jobs
+    d = os.path.join(data_root, "odd")
+    got = jobs.landing_quarantine(spark, d).toPandas()
+    verdicts = ingest.validate_landing_batches({log: read_landing(spark, d, log) for log in LOGS}).toPandas()
+    for log in LOGS:
+        pdf = pd.read_parquet(os.path.join(d, f"{log}_landing.parquet"))
+        rejected = set(verdicts[(verdicts.log == log) & ~verdicts.accepted].load_batch)
+        want = set(pdf[pdf.load_batch.isin(rejected)].arrival_seq)
+        assert set(got[got.log == log].arrival_seq) == want
