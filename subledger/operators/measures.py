@@ -3,7 +3,8 @@
 Distinct counts and rates are recomputed from their parts: summing monthly
 distinct counts or averaging monthly rates would give wrong totals.
 Window functions here only ever span small, bounded sets (the months of one
-mart, the plans of one month, the reasons of the whole history).
+mart, the plans of one month, one row per failure reason), so a window over
+a whole frame of per-reason rows is cheaper than recomputing it for a total.
 """
 
 from __future__ import annotations
@@ -19,22 +20,28 @@ from subledger.operators.marts import FAILED, INVOICE_CREATED, SUCCEEDED, invoic
 def executive_kpis(billing: DataFrame, payments: DataFrame, m6: DataFrame) -> DataFrame:
     """One row of headline measures: revenue, invoiced customers, failure rate, attempts, cancel rate.
 
-    Each measure is a global aggregate; the three one-row aggregates are
-    combined as scalar subqueries, with no join.
+    Each measure is a global aggregate.  The three one-row aggregates are
+    unioned, each filling its own columns, and folded into one row with
+    ``max``: one job, every aggregate computed once, no join.
     """
+    out = ["total_revenue_usd", "paying_customers", "payment_failure_rate", "avg_payment_attempts",
+           "cancel_intent_rate"]
+    types = [T.DecimalType(22, 2), T.LongType(), T.DoubleType(), T.DoubleType(), T.DoubleType()]
+
+    def fill(df: DataFrame, given: dict[str, F.Column]) -> DataFrame:
+        return df.select(*[(given[c] if c in given else F.lit(None)).cast(t).alias(c) for c, t in zip(out, types)])
+
     inv = billing.where((F.col("event_name") == INVOICE_CREATED) & F.col("customer_id").isNotNull())
-    bill = inv.agg(F.sum("amount_usd").cast(T.DecimalType(22, 2)).alias("total_revenue_usd"),
-                   F.count_distinct("customer_id").alias("paying_customers"))
+    bill = fill(inv.agg(F.sum("amount_usd").alias("r"), F.count_distinct("customer_id").alias("c")),
+                {"total_revenue_usd": F.col("r"), "paying_customers": F.col("c")})
     facts = invoice_payment_facts(payments).where((F.col("succeeded") == 1) | (F.col("failed") == 1))
-    pay = facts.agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("f"),
-                    F.avg(F.col("max_attempt").cast(T.DoubleType())).alias("a"))
-    cust = (m6.groupBy("customer_id").agg(F.max("has_cancel_intent").alias("c"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("c").alias("c")))
-    return bill.select(
-        "total_revenue_usd", "paying_customers",
-        div_or_null(pay.select("f").scalar(), pay.select("n").scalar()).alias("payment_failure_rate"),
-        pay.select("a").scalar().cast(T.DoubleType()).alias("avg_payment_attempts"),
-        div_or_null(cust.select("c").scalar(), cust.select("n").scalar()).alias("cancel_intent_rate"))
+    pay = fill(facts.agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("f"),
+                         F.avg(F.col("max_attempt").cast(T.DoubleType())).alias("a")),
+               {"payment_failure_rate": div_or_null("f", "n"), "avg_payment_attempts": F.col("a")})
+    cust = fill(m6.groupBy("customer_id").agg(F.max("has_cancel_intent").alias("c"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("c").alias("c")),
+                {"cancel_intent_rate": div_or_null("c", "n")})
+    return bill.unionByName(pay).unionByName(cust).agg(*[F.max(c).alias(c) for c in out])
 
 
 def revenue_trend(m1: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def failure_rate_by_plan(m3: DataFrame) -> DataFrame:
 def failure_reason_breakdown(m4: DataFrame) -> DataFrame:
     """Failed invoices per normalized reason over all months and each reason's share of failures."""
     agg = m4.groupBy("failure_reason").agg(F.sum("failed_invoices").alias("failed_invoices"))
-    total = agg.select(F.sum("failed_invoices")).scalar()
+    total = F.sum("failed_invoices").over(Window.partitionBy())
     return agg.select("failure_reason", "failed_invoices",
                       div_or_null(F.col("failed_invoices"), total).alias("failure_share"))
 
@@ -149,7 +156,7 @@ def recoverable_revenue_by_reason(billing: DataFrame, payments: DataFrame) -> Da
     agg = rows.groupBy("failure_reason").agg(
         F.count(F.lit(1)).alias("failed_invoices"),
         F.sum("amount_usd").cast(T.DecimalType(22, 2)).alias("failed_amount_usd"))
-    total = agg.select(F.sum("failed_amount_usd")).scalar()
+    total = F.sum("failed_amount_usd").over(Window.partitionBy())
     w = Window.orderBy(F.col("failed_amount_usd").desc_nulls_last(), F.col("failure_reason").asc())
     return agg.select(F.row_number().over(w).cast(T.IntegerType()).alias("rank"), "failure_reason",
                       "failed_invoices", "failed_amount_usd",

@@ -1,7 +1,7 @@
 """Profiles of the base tables: sizes, category mixes, failure rate, reasons and amounts.
 
-Shares divide by a total computed as a scalar subquery, so no window or
-join spans the whole table.
+Shares divide by a total taken over the per-value counts (one row per
+distinct value), never over the table's rows.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def profile_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def profile_mix(df: DataFrame, column: str, scale: int | None = 3) -> DataFrame:
     """Share of each non-NULL value of ``column`` (compared exactly), rounded half to even when ``scale`` is set."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    total = counts.select(F.sum("count")).scalar()
+    total = F.sum("count").over(Window.partitionBy())
     share = div_or_null(F.col("count"), total)
     if scale is not None:
         share = F.bround(share, scale)
