@@ -449,12 +449,12 @@ def streaming_payment_reliability(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def streaming_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    from subledger.streaming.marts import glob_for, start_engagement
+    from subledger.streaming.marts import glob_for, read_engagement, start_engagement
     run = shared_dir(spark, "stream-engagement")
     out = os.path.join(run, "mart_engagement")
     start_engagement(spark, glob_for(table_path(data_dir, "product_events")), out,
                      os.path.join(run, "checkpoint")).awaitTermination()
-    return spark.read.parquet(out)
+    return read_engagement(spark, out)
 
 
 def invoice_schedule_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

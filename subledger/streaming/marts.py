@@ -1,19 +1,34 @@
 """Marts kept current while stored events stream in.
 
 No watermark is used: events may arrive months late and must still count in
-their event month.  The streaming aggregation keeps per-key partial facts in
-the state store (RocksDB-backed when configured), and after each trigger the
-full result is turned into the mart and written, replacing the previous one.
+their event month.  Each trigger touches only what changed:
+
+* engagement: an update-mode aggregation per (month, customer) emits the
+  customer-months whose counts changed; the output table is partitioned by
+  month, and only the months those rows fall in are rewritten.
+* payment reliability: an invoice's outcome and highest attempt can change
+  the figures of several months, so per-invoice state (months with terminal
+  events, highest attempt) is kept in the state store and each update emits
+  signed per-month deltas; they are added to a tiny monthly-sums table kept
+  in versions by trigger, from which the mart is written.
+
+Both are safe to replay: a re-run trigger recomputes the same rows from the
+same previous version and overwrites its own output.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from typing import Iterator
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from subledger.functions import bool_flag, div_or_null, half_up, utc_month
 from subledger.operators.marts import ATTEMPTED, CANCEL, FAILED, FEATURE, SESSION, SUCCEEDED
@@ -27,50 +42,18 @@ def _stream(spark: SparkSession, path: str, log: str, max_files_per_trigger: int
     return r.parquet(path)
 
 
-def _write_each_trigger(state: DataFrame, to_mart, out_path: str, checkpoint: str, name: str,
-                        available_now: bool) -> StreamingQuery:
-    def per_trigger(batch: DataFrame, batch_id: int) -> None:
-        to_mart(batch).write.mode("overwrite").parquet(out_path)
-
-    w = (state.writeStream.outputMode("complete").foreachBatch(per_trigger)
-         .option("checkpointLocation", checkpoint).queryName(name))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def invoice_month_state(payments: DataFrame) -> DataFrame:
-    """Per (event month, invoice): terminal flags and the highest attempted number of that month."""
-    name = F.col("event_name")
-    return (payments.where(F.col("invoice_id").isNotNull() & name.isin(ATTEMPTED, SUCCEEDED, FAILED))
-            .groupBy(utc_month("event_ts").alias("month"), "invoice_id")
-            .agg(F.max(bool_flag(name == SUCCEEDED)).alias("succeeded"),
-                 F.max(bool_flag(name == FAILED)).alias("failed"),
-                 F.max(F.when(name == ATTEMPTED, F.col("attempt_number"))).alias("max_attempt")))
-
-
-def reliability_from_state(state: DataFrame) -> DataFrame:
-    """mart_payment_reliability from per-(month, invoice) facts."""
-    all_time = state.groupBy("invoice_id").agg(F.max("max_attempt").alias("inv_max"))
-    pairs = state.where((F.col("succeeded") == 1) | (F.col("failed") == 1)).join(all_time, "invoice_id")
-    agg = pairs.groupBy("month").agg(
-        F.count(F.lit(1)).alias("invoices"),
-        F.sum("succeeded").cast(T.LongType()).alias("succeeded_invoices"),
-        F.sum("failed").cast(T.LongType()).alias("failed_invoices"),
-        F.sum("inv_max").alias("_s"), F.count("inv_max").alias("_n"))
-    mean = F.when(F.col("_n") > 0, half_up(F.col("_s").cast(T.DecimalType(30, 2)) /
-                                             F.col("_n").cast(T.DecimalType(20, 0)), 2, 10))
-    return agg.select("month", "invoices", "succeeded_invoices", "failed_invoices",
-                      div_or_null("failed_invoices", "invoices").alias("failure_rate_pct"),
-                      mean.alias("avg_attempts"))
-
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
-def start_payment_reliability(spark: SparkSession, payments_path: str, out_path: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> StreamingQuery:
-    state = invoice_month_state(_stream(spark, payments_path, "payment", max_files_per_trigger))
-    return _write_each_trigger(state, reliability_from_state, out_path, checkpoint,
-                               "payment_reliability", available_now)
 
+# --- engagement -----------------------------------------------------------------------
 
 def engagement_state(product: DataFrame) -> DataFrame:
     name = F.col("event_name")
@@ -81,16 +64,144 @@ def engagement_state(product: DataFrame) -> DataFrame:
                  F.max(bool_flag(name == CANCEL)).alias("has_cancel_intent")))
 
 
-def engagement_from_state(state: DataFrame) -> DataFrame:
-    return (state.where(F.col("sessions") + F.col("feature_actions") > 0)
-            .select("month", "customer_id", "sessions", "feature_actions",
+def _engagement_rows(df: DataFrame) -> DataFrame:
+    return (df.where(F.col("sessions") + F.col("feature_actions") > 0)
+            .select(F.col("month").cast(T.DateType()).alias("month"), "customer_id",
+                    F.col("sessions").cast(T.LongType()).alias("sessions"),
+                    F.col("feature_actions").cast(T.LongType()).alias("feature_actions"),
                     F.col("has_cancel_intent").cast(T.IntegerType()).alias("has_cancel_intent")))
 
 
 def start_engagement(spark: SparkSession, product_path: str, out_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep mart_engagement current at ``out_path`` (partitioned by month)."""
+    staging_root = os.path.join(checkpoint, "_staged")
+
+    def per_trigger(changed: DataFrame, batch_id: int) -> None:
+        changed = _engagement_rows(changed)
+        months = [r.month for r in changed.select("month").distinct().collect()]
+        if not months:
+            return
+        stage = os.path.join(staging_root, f"batch={batch_id}")
+        old = _read_or_none(spark, out_path)
+        merged = changed
+        if old is not None:
+            old = old.where(F.col("month").isin(months)).select(*changed.columns)
+            merged = old.join(changed.select("month", "customer_id"), ["month", "customer_id"], "left_anti") \
+                .unionByName(changed)
+        merged.write.mode("overwrite").partitionBy("month").parquet(stage)
+        (spark.read.parquet(stage).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out_path))
+
     state = engagement_state(_stream(spark, product_path, "product", max_files_per_trigger))
-    return _write_each_trigger(state, engagement_from_state, out_path, checkpoint, "engagement", available_now)
+    w = (state.writeStream.outputMode("update").foreachBatch(per_trigger)
+         .option("checkpointLocation", checkpoint).queryName("engagement"))
+    return _trigger(w, available_now).start()
+
+
+def read_engagement(spark: SparkSession, out_path: str) -> DataFrame:
+    """The streamed engagement mart in its declared column order."""
+    return _engagement_rows(spark.read.parquet(out_path))
+
+
+# --- payment reliability ------------------------------------------------------------
+
+_DELTA_SCHEMA = T.StructType([
+    T.StructField("month", T.DateType()), T.StructField("d_invoices", T.LongType()),
+    T.StructField("d_succeeded", T.LongType()), T.StructField("d_failed", T.LongType()),
+    T.StructField("d_att_sum", T.LongType()), T.StructField("d_att_n", T.LongType())])
+_STATE_SCHEMA = T.StructType([T.StructField("months", T.StringType()), T.StructField("max_attempt", T.LongType())])
+
+
+def _decode(text: str) -> dict[str, tuple[int, int]]:
+    out = {}
+    for part in filter(None, (text or "").split(";")):
+        m, s, f = part.split(":")
+        out[m] = (int(s), int(f))
+    return out
+
+
+def _encode(months: dict[str, tuple[int, int]]) -> str:
+    return ";".join(f"{m}:{s}:{f}" for m, (s, f) in sorted(months.items()))
+
+
+def _contribution(months: dict[str, tuple[int, int]], max_attempt) -> dict[str, tuple[int, int, int, int, int]]:
+    has = max_attempt is not None
+    return {m: (1, s, f, int(max_attempt) if has else 0, 1 if has else 0) for m, (s, f) in months.items()}
+
+
+def invoice_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per invoice: merge new events into its state and emit the change of its monthly contribution."""
+    if state.exists:
+        months_text, max_attempt = state.get
+        max_attempt = None if max_attempt is None or pd.isna(max_attempt) else int(max_attempt)
+    else:
+        months_text, max_attempt = "", None
+    months = _decode(months_text)
+    before = _contribution(months, max_attempt)
+    for pdf in batches:
+        term = pdf[pdf["kind"] != "a"]
+        for m, k in zip(term["month"].astype(str), term["kind"]):
+            s, f = months.get(m, (0, 0))
+            months[m] = (max(s, int(k == "s")), max(f, int(k == "f")))
+        att = pdf.loc[pdf["kind"] == "a", "attempt_number"].dropna()
+        if len(att):
+            top = int(att.max())
+            max_attempt = top if max_attempt is None else max(max_attempt, top)
+    after = _contribution(months, max_attempt)
+    state.update((_encode(months), max_attempt))
+    rows = []
+    for m in sorted(set(before) | set(after)):
+        b, a = before.get(m, (0,) * 5), after.get(m, (0,) * 5)
+        d = tuple(x - y for x, y in zip(a, b))
+        if any(d):
+            rows.append((dt.date.fromisoformat(m),) + d)
+    yield pd.DataFrame(rows, columns=[f.name for f in _DELTA_SCHEMA.fields])
+
+
+def reliability_from_sums(sums: DataFrame) -> DataFrame:
+    """mart_payment_reliability from per-month sums of invoice contributions."""
+    mean = F.when(F.col("att_n") > 0, half_up(F.col("att_sum").cast(T.DecimalType(30, 2)) /
+                                                F.col("att_n").cast(T.DecimalType(20, 0)), 2, 10))
+    return sums.where(F.col("invoices") > 0).select(
+        "month", F.col("invoices").cast(T.LongType()).alias("invoices"),
+        F.col("succeeded").cast(T.LongType()).alias("succeeded_invoices"),
+        F.col("failed").cast(T.LongType()).alias("failed_invoices"),
+        div_or_null("failed", "invoices").alias("failure_rate_pct"), mean.alias("avg_attempts"))
+
+
+def start_payment_reliability(spark: SparkSession, payments_path: str, out_path: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None,
+                              available_now: bool = True) -> StreamingQuery:
+    """Keep mart_payment_reliability current at ``out_path``."""
+    sums_root = os.path.join(checkpoint, "_monthly_sums")
+    name = F.col("event_name")
+    events = (_stream(spark, payments_path, "payment", max_files_per_trigger)
+              .where(F.col("invoice_id").isNotNull() & name.isin(ATTEMPTED, SUCCEEDED, FAILED))
+              .select("invoice_id", utc_month("event_ts").alias("month"),
+                      F.when(name == SUCCEEDED, "s").when(name == FAILED, "f").otherwise("a").alias("kind"),
+                      F.col("attempt_number").cast(T.LongType()).alias("attempt_number")))
+    deltas = events.groupBy("invoice_id").applyInPandasWithState(
+        invoice_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+    def per_trigger(batch: DataFrame, batch_id: int) -> None:
+        d = batch.groupBy("month").agg(*[F.sum(c).alias(c[2:]) for c in
+                                         ("d_invoices", "d_succeeded", "d_failed", "d_att_sum", "d_att_n")])
+        prior = _read_or_none(spark, sums_root)
+        if prior is not None:
+            prior = prior.where(F.col("batch") < batch_id)
+            last = prior.select(F.max("batch")).first()[0]
+            prior = prior.where(F.col("batch") == last).drop("batch") if last is not None else None
+        total = d if prior is None else prior.unionByName(d)
+        sums = total.groupBy("month").agg(*[F.sum(c).alias(c) for c in
+                                            ("invoices", "succeeded", "failed", "att_sum", "att_n")])
+        path = os.path.join(sums_root, f"batch={batch_id}")
+        sums.coalesce(1).write.mode("overwrite").parquet(path)
+        reliability_from_sums(spark.read.parquet(path)).write.mode("overwrite").parquet(out_path)
+
+    w = (deltas.writeStream.outputMode("append").foreachBatch(per_trigger)
+         .option("checkpointLocation", checkpoint).queryName("payment_reliability"))
+    return _trigger(w, available_now).start()
 
 
 def glob_for(path: str) -> str:

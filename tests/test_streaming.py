@@ -12,7 +12,7 @@ from subledger.plans import loading
 from subledger.sources import bronze
 from subledger.sources.tables import read_landing, read_log
 from subledger.streaming.ingest import run_landing_stream
-from subledger.streaming.marts import start_engagement, start_payment_reliability
+from subledger.streaming.marts import read_engagement, start_engagement, start_payment_reliability
 from tests.compare import normalized
 
 
@@ -99,6 +99,6 @@ def test_streaming_mart_with_restart_equals_batch_mart(spark, sf001, scratch, wh
         expected = marts.mart_engagement(staging.stg_product_events(logdf))
     else:
         expected = marts.mart_payment_reliability(staging.stg_payment_events(logdf))
-    got = spark.read.parquet(out)
+    got = read_engagement(spark, out) if which == "engagement" else spark.read.parquet(out)
     assert got.columns == expected.columns
     assert normalized(got.collect()) == normalized(expected.collect())
