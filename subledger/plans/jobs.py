@@ -266,7 +266,7 @@ def prepare_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "invoice_id", "left")
     out = {
         "base_customers": conformed,
-        "base_users": read_base(spark, data_dir, "base_users").withColumn("user_role", F.lower("user_role")),
+        "base_users": read_base(spark, data_dir, "base_users"),
         "base_subscriptions": read_base(spark, data_dir, "base_subscriptions"),
         "base_invoices_payments": enriched.select(*inv.columns),
     }

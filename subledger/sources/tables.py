@@ -47,6 +47,7 @@ def read_base_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV base table; empty cells are missing values."""
     return (spark.read.schema(BASE_SCHEMAS[name])
             .option("header", True).option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "").option("emptyValue", None)
             .csv(path))
 
@@ -55,6 +56,7 @@ def write_base_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV base table (one folder of part files)."""
     (df.write.mode("overwrite").option("header", True)
      .option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
