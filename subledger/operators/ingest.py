@@ -129,7 +129,12 @@ def to_log_rows(flagged: DataFrame, log: str, load_time) -> DataFrame:
 def accepted_log_rows(landing: DataFrame, log: str, load_time) -> DataFrame:
     """Rows of accepted batches, typed for the log, with arrival order and batch kept."""
     flagged = row_flags(landing, log)
-    accepted = batch_verdicts(flagged, log).where(F.col("accepted")).select("load_batch")
+    return accepted_flagged_rows(flagged, batch_verdicts(flagged, log), log, load_time)
+
+
+def accepted_flagged_rows(flagged: DataFrame, verdicts: DataFrame, log: str, load_time) -> DataFrame:
+    """Flagged landing rows of accepted batches, typed for the log."""
+    accepted = verdicts.where(F.col("accepted")).select("load_batch")
     return to_log_rows(flagged.join(accepted, "load_batch", "left_semi"), log, load_time)
 
 
@@ -146,8 +151,13 @@ def first_arrivals(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def new_events(landing: DataFrame, stored_ids: DataFrame, log: str, load_time) -> DataFrame:
     """Accepted, first-arriving rows whose event_id is not stored yet (with arrival_seq and load_batch)."""
+    return new_from_accepted(accepted_log_rows(landing, log, load_time), stored_ids, log)
+
+
+def new_from_accepted(accepted: DataFrame, stored_ids: DataFrame, log: str) -> DataFrame:
+    """First arrival per event_id among accepted rows, skipping ids already stored."""
     cols = [n for n, _ in log_fields(log)]
-    firsts = first_arrivals(accepted_log_rows(landing, log, load_time), cols)
+    firsts = first_arrivals(accepted, cols)
     return firsts.join(stored_ids.select("event_id"), "event_id", "left_anti").select(
         "arrival_seq", "load_batch", *cols)
 
