@@ -103,3 +103,47 @@ def top_risk_customers(segments: DataFrame, k: int = 20) -> DataFrame:
     order = [F.col("high_months").desc(), F.col("failed_events").desc(),
              F.col("cancel_months").desc(), F.col("customer_id").asc_nulls_last()]
     return _ranked_top(per, order, k, ["customer_id", "high_months", "failed_events", "cancel_months"])
+
+
+def payment_recovery_lag(billing: DataFrame, payments: DataFrame) -> DataFrame:
+    """How long retries take to rescue revenue: per invoice month and plan, recovered invoices and
+    the hours from the first failed terminal event to the first success after it.
+
+    An invoice counts as recovered when its first success comes after its first
+    failure.  Month and plan come from the invoice's first invoice_created row
+    (NULL when there is none).  One aggregation per invoice, joined to the
+    invoice rows on the same key.
+    """
+    name = F.col("event_name")
+    per_inv = (payments.where(name.isin(SUCCEEDED, "payment_failed")).groupBy("invoice_id")
+               .agg(F.min(F.when(name == "payment_failed", F.col("event_ts"))).alias("first_fail"),
+                    F.min(F.when(name == SUCCEEDED, F.col("event_ts"))).alias("first_success")))
+    recovered = per_inv.where(F.col("first_success") > F.col("first_fail")).select(
+        "invoice_id",
+        ((F.unix_micros("first_success") - F.unix_micros("first_fail")).cast(T.DoubleType()) / F.lit(3.6e9))
+        .alias("lag_hours"))
+    rows = recovered.join(first_invoice_rows(billing), "invoice_id", "left")
+    return rows.groupBy(F.col("invoice_month").alias("month"), "plan_id").agg(
+        F.count(F.lit(1)).alias("recovered_invoices"),
+        F.avg("lag_hours").alias("avg_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"))
+
+
+def cohort_retention(billing: DataFrame) -> DataFrame:
+    """Share of each first-invoice-month cohort of customers invoiced again n months later.
+
+    A customer's cohort is the month of their first invoice_created row; a
+    customer is retained at offset n when they have an invoice_created row in
+    cohort + n months.  Customer-months are aggregated first, so joins and
+    counts run on one row per customer-month.
+    """
+    inv = (billing.where((F.col("event_name") == "invoice_created") & F.col("customer_id").isNotNull())
+           .select("customer_id", utc_month("event_ts").alias("month")).distinct())
+    cohorts = inv.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sized = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = inv.join(cohorts, "customer_id").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast(T.IntegerType()).alias("months_since"))
+    kept = active.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("retained_customers"))
+    return kept.join(sized, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_customers", "retained_customers",
+        div_or_null("retained_customers", "cohort_customers").alias("retention_rate"))

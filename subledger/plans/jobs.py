@@ -484,3 +484,12 @@ def landing_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
         r = spark.read.parquet(os.path.join(run, f"load-{log}", f"report_{log}"))
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def payment_recovery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    b, p, _ = silver_views(spark, data_dir)
+    return analyses.payment_recovery_lag(b, p)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.cohort_retention(silver_views(spark, data_dir)[0])
