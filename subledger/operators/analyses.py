@@ -58,23 +58,23 @@ def _ranked_top(df: DataFrame, order: list[F.Column], k: int, columns: list[str]
     return top.select(F.row_number().over(w).cast(T.IntegerType()).alias("rank"), *columns)
 
 
-def most_affected_plan_months(m3: DataFrame, k: int = 10) -> DataFrame:
+def most_affected_plan_months(plan_reliability: DataFrame, k: int = 10) -> DataFrame:
     """The k plan-months with the highest payment failure fraction."""
     order = [F.col("failure_rate_pct").desc_nulls_last(), F.col("failed_invoices").desc_nulls_last(),
              F.col("month").asc_nulls_last(), F.col("plan_id").asc_nulls_last()]
-    return _ranked_top(m3, order, k, ["month", "plan_id", "invoices", "failed_invoices", "failure_rate_pct"])
+    return _ranked_top(plan_reliability, order, k, ["month", "plan_id", "invoices", "failed_invoices", "failure_rate_pct"])
 
 
-def failure_then_engagement_change(m6: DataFrame) -> DataFrame:
+def failure_then_engagement_change(customer_360: DataFrame) -> DataFrame:
     """Sessions in each customer-month with a payment failure against sessions the next calendar month.
 
     The next month is found by an equi-join on (customer_id, month); the
     mart holds one row per key, so the join cannot fan out.
     """
-    fails = m6.where(F.col("failed_invoices") > 0).select(
+    fails = customer_360.where(F.col("failed_invoices") > 0).select(
         "month", "customer_id", "failed_invoices", "sessions",
         F.add_months("month", 1).alias("_next"))
-    nxt = m6.select(F.col("customer_id").alias("_c"), F.col("month").alias("_m"),
+    nxt = customer_360.select(F.col("customer_id").alias("_c"), F.col("month").alias("_m"),
                     F.col("sessions").alias("_s"))
     j = fails.join(nxt, (fails.customer_id == nxt._c) & (fails._next == nxt._m), "left")
     nxt_s = F.coalesce(F.col("_s"), F.lit(0)).cast(T.LongType())
@@ -82,9 +82,9 @@ def failure_then_engagement_change(m6: DataFrame) -> DataFrame:
                     nxt_s.alias("sessions_next_month"), (nxt_s - F.col("sessions")).alias("session_change"))
 
 
-def failure_cancel_association(m6: DataFrame) -> DataFrame:
+def failure_cancel_association(customer_360: DataFrame) -> DataFrame:
     """Customer-months by (had_failure, had_cancel) with the cancel rate within each failure group."""
-    agg = m6.groupBy((F.col("failed_invoices") > 0).alias("had_failure"),
+    agg = customer_360.groupBy((F.col("failed_invoices") > 0).alias("had_failure"),
                      (F.col("has_cancel_intent") == 1).alias("had_cancel")).agg(
         F.count(F.lit(1)).alias("customer_months"))
     w = Window.partitionBy("had_failure")

@@ -83,7 +83,7 @@ def row_flags(landing: DataFrame, log: str) -> DataFrame:
                           (~valid).alias("payload_bad"), cleaned.alias("_payload"))
 
 
-def batch_verdicts(flagged: DataFrame, log: str) -> DataFrame:
+def batch_decisions(flagged: DataFrame, log: str) -> DataFrame:
     """Per load_batch: rows and rule-breaking row counts; accepted when all counts are 0."""
     agg = flagged.groupBy("load_batch").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("null_bad").alias("null_rows"),
@@ -94,15 +94,15 @@ def batch_verdicts(flagged: DataFrame, log: str) -> DataFrame:
 
 
 def validate_landing_batches(landing: dict[str, DataFrame]) -> DataFrame:
-    """One verdict row per (log, load_batch) over the landing tables."""
+    """One decision row per (log, load_batch) over the landing tables."""
     return reduce(lambda a, b: a.unionByName(b),
-                  [batch_verdicts(row_flags(df, log), log) for log, df in landing.items()])
+                  [batch_decisions(row_flags(df, log), log) for log, df in landing.items()])
 
 
 def quarantine(landing: DataFrame, log: str) -> DataFrame:
     """Rows of rejected batches, with the rules each one breaks."""
     flagged = row_flags(landing, log)
-    rejected = batch_verdicts(flagged, log).where(~F.col("accepted")).select("load_batch")
+    rejected = batch_decisions(flagged, log).where(~F.col("accepted")).select("load_batch")
     return flagged.join(rejected, "load_batch", "left_semi").drop("_payload")
 
 
@@ -129,12 +129,12 @@ def to_log_rows(flagged: DataFrame, log: str, load_time) -> DataFrame:
 def accepted_log_rows(landing: DataFrame, log: str, load_time) -> DataFrame:
     """Rows of accepted batches, typed for the log, with arrival order and batch kept."""
     flagged = row_flags(landing, log)
-    return accepted_flagged_rows(flagged, batch_verdicts(flagged, log), log, load_time)
+    return accepted_flagged_rows(flagged, batch_decisions(flagged, log), log, load_time)
 
 
-def accepted_flagged_rows(flagged: DataFrame, verdicts: DataFrame, log: str, load_time) -> DataFrame:
+def accepted_flagged_rows(flagged: DataFrame, decisions: DataFrame, log: str, load_time) -> DataFrame:
     """Flagged landing rows of accepted batches, typed for the log."""
-    accepted = verdicts.where(F.col("accepted")).select("load_batch")
+    accepted = decisions.where(F.col("accepted")).select("load_batch")
     return to_log_rows(flagged.join(accepted, "load_batch", "left_semi"), log, load_time)
 
 

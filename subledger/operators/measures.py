@@ -17,7 +17,7 @@ from subledger.functions import div_or_null, half_up, payload_reason, utc_month
 from subledger.operators.marts import FAILED, INVOICE_CREATED, SUCCEEDED, invoice_payment_facts
 
 
-def executive_kpis(billing: DataFrame, payments: DataFrame, m6: DataFrame) -> DataFrame:
+def executive_kpis(billing: DataFrame, payments: DataFrame, customer_360: DataFrame) -> DataFrame:
     """One row of headline measures: revenue, invoiced customers, failure rate, attempts, cancel rate.
 
     Each measure is a global aggregate.  The three one-row aggregates are
@@ -38,69 +38,69 @@ def executive_kpis(billing: DataFrame, payments: DataFrame, m6: DataFrame) -> Da
     pay = fill(facts.agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("f"),
                          F.avg(F.col("max_attempt").cast(T.DoubleType())).alias("a")),
                {"payment_failure_rate": div_or_null("f", "n"), "avg_payment_attempts": F.col("a")})
-    cust = fill(m6.groupBy("customer_id").agg(F.max("has_cancel_intent").alias("c"))
+    cust = fill(customer_360.groupBy("customer_id").agg(F.max("has_cancel_intent").alias("c"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("c").alias("c")),
                 {"cancel_intent_rate": div_or_null("c", "n")})
     return bill.unionByName(pay).unionByName(cust).agg(*[F.max(c).alias(c) for c in out])
 
 
-def revenue_trend(m1: DataFrame) -> DataFrame:
+def revenue_trend(revenue_monthly: DataFrame) -> DataFrame:
     """Each plan-month's revenue with the month total and the plan's share of it."""
     w = Window.partitionBy("month")
     total = F.sum("revenue_usd").over(w)
-    return m1.select("month", "plan_id", "revenue_usd",
+    return revenue_monthly.select("month", "plan_id", "revenue_usd",
                      total.cast(T.DecimalType(22, 2)).alias("month_revenue_usd"),
                      F.when(total != 0, div_or_null(F.col("revenue_usd"), total)).alias("plan_share"))
 
 
-def reliability_trend(m2: DataFrame) -> DataFrame:
+def reliability_trend(reliability: DataFrame) -> DataFrame:
     """Monthly failure fraction and attempts with the change from the previous month present.
 
     The window orders the monthly mart (one row per month, a bounded set).
     """
     w = Window.orderBy("month")
-    return m2.select(
+    return reliability.select(
         "month", "failure_rate_pct", "avg_attempts",
         (F.col("failure_rate_pct") - F.lag("failure_rate_pct").over(w)).alias("failure_rate_change"),
         (F.col("avg_attempts") - F.lag("avg_attempts").over(w)).cast(T.DecimalType(11, 2))
         .alias("avg_attempts_change"))
 
 
-def failure_rate_by_plan(m3: DataFrame) -> DataFrame:
+def failure_rate_by_plan(plan_reliability: DataFrame) -> DataFrame:
     """Failure fraction per plan from summed counts."""
-    agg = m3.groupBy("plan_id").agg(F.sum("invoices").alias("invoices"),
+    agg = plan_reliability.groupBy("plan_id").agg(F.sum("invoices").alias("invoices"),
                                     F.sum("failed_invoices").alias("failed_invoices"))
     return agg.select("plan_id", "invoices", "failed_invoices",
                       div_or_null("failed_invoices", "invoices").alias("failure_rate"))
 
 
-def failure_reason_breakdown(m4: DataFrame) -> DataFrame:
+def failure_reason_breakdown(reason_monthly: DataFrame) -> DataFrame:
     """Failed invoices per normalized reason over all months and each reason's share of failures."""
-    agg = m4.groupBy("failure_reason").agg(F.sum("failed_invoices").alias("failed_invoices"))
+    agg = reason_monthly.groupBy("failure_reason").agg(F.sum("failed_invoices").alias("failed_invoices"))
     total = F.sum("failed_invoices").over(Window.partitionBy())
     return agg.select("failure_reason", "failed_invoices",
                       div_or_null(F.col("failed_invoices"), total).alias("failure_share"))
 
 
-def engagement_trend(m5: DataFrame) -> DataFrame:
+def engagement_trend(engagement: DataFrame) -> DataFrame:
     """Active customers, sessions and feature actions per month."""
-    return m5.groupBy("month").agg(
+    return engagement.groupBy("month").agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.sum("sessions").cast(T.LongType()).alias("sessions"),
         F.sum("feature_actions").cast(T.LongType()).alias("feature_actions"))
 
 
-def customer_risk_segments(m6: DataFrame) -> DataFrame:
+def customer_risk_segments(customer_360: DataFrame) -> DataFrame:
     """high: a failure and a cancel intent in the month; medium: one of them; low: neither."""
     f = F.col("failed_invoices") > 0
     c = F.col("has_cancel_intent") == 1
     seg = F.when(f & c, "high").when(f | c, "medium").otherwise("low")
-    return m6.select("month", "customer_id", "failed_invoices", "has_cancel_intent", seg.alias("segment"))
+    return customer_360.select("month", "customer_id", "failed_invoices", "has_cancel_intent", seg.alias("segment"))
 
 
-def cancel_intent_rate_monthly(m6: DataFrame) -> DataFrame:
+def cancel_intent_rate_monthly(customer_360: DataFrame) -> DataFrame:
     """Share of the month's active customers with a cancel intent."""
-    agg = m6.groupBy("month").agg(F.count(F.lit(1)).alias("customers"),
+    agg = customer_360.groupBy("month").agg(F.count(F.lit(1)).alias("customers"),
                                   F.count_if(F.col("has_cancel_intent") == 1).alias("with_cancel_intent"))
     return agg.select("month", "customers", "with_cancel_intent",
                       div_or_null("with_cancel_intent", "customers").alias("cancel_intent_rate"))

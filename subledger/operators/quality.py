@@ -114,14 +114,14 @@ def _not_flat(df: DataFrame, column: str, out: str) -> DataFrame:
             .where(F.col(out) <= 1))
 
 
-def check_revenue_not_flat(m1: DataFrame) -> DataFrame:
+def check_revenue_not_flat(revenue_monthly: DataFrame) -> DataFrame:
     """Plans (NULL plan as one group) with at most one distinct monthly revenue."""
-    return _not_flat(m1, "revenue_usd", "distinct_revenues")
+    return _not_flat(revenue_monthly, "revenue_usd", "distinct_revenues")
 
 
-def check_failure_rate_not_flat(m3: DataFrame) -> DataFrame:
+def check_failure_rate_not_flat(plan_reliability: DataFrame) -> DataFrame:
     """Plans with at most one distinct monthly failure fraction."""
-    return _not_flat(m3, "failure_rate_pct", "distinct_rates")
+    return _not_flat(plan_reliability, "failure_rate_pct", "distinct_rates")
 
 
 def _count_rows(df: DataFrame) -> F.Column:

@@ -154,8 +154,8 @@ def failure_cancel_association(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    m6 = _marts(spark, data_dir)["mart_customer_360"]
-    return analyses.top_risk_customers(measures.customer_risk_segments(m6))
+    customer_360 = _marts(spark, data_dir)["mart_customer_360"]
+    return analyses.top_risk_customers(measures.customer_risk_segments(customer_360))
 
 
 # --- profiles -----------------------------------------------------------------

@@ -21,22 +21,22 @@ def load_landing(spark: SparkSession, root: str, log: str, landing: DataFrame, r
 
     Each landing row is checked once (required columns, ranges, payload
     parse) and the flagged rows are written to the run folder; the batch
-    verdicts and the new rows are both read from there.  Returns one report
+    decisions and the new rows are both read from there.  Returns one report
     row per load_batch: rows submitted, accepted, rows inserted.  Rerunning
     inserts nothing: every staged id is then already stored.
     """
     flagged_path = os.path.join(run_dir, f"flagged_{log}")
     ingest.row_flags(landing, log).write.mode("overwrite").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
-    verdicts = ingest.batch_verdicts(flagged, log)
+    decisions = ingest.batch_decisions(flagged, log)
     staged_path = os.path.join(run_dir, f"staged_{log}")
-    accepted = ingest.accepted_flagged_rows(flagged, verdicts, log, load_time)
+    accepted = ingest.accepted_flagged_rows(flagged, decisions, log, load_time)
     new = ingest.new_from_accepted(accepted, bronze.stored_ids(spark, root, log), log)
     new.write.mode("overwrite").parquet(staged_path)
     bronze.append_staged(spark, root, log, staged_path)
     staged = spark.read.parquet(staged_path)
     inserted = staged.groupBy("load_batch").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    report = (verdicts.join(inserted, "load_batch", "left")
+    report = (decisions.join(inserted, "load_batch", "left")
               .select("log", "load_batch", F.col("rows").alias("rows_submitted"), "accepted",
                       F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted")))
     report_path = os.path.join(run_dir, f"report_{log}")

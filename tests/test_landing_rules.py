@@ -1,4 +1,4 @@
-"""Landing payload cleanup and batch verdicts against a direct Python reading of the rules."""
+"""Landing payload cleanup and batch decisions against a direct Python reading of the rules."""
 
 import json
 import os
@@ -33,7 +33,7 @@ def test_clean_payload_expressions(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_batch_verdicts_match_rules(spark, data_root, folder):
+def test_batch_decisions_match_rules(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     got = {(r.log, r.load_batch): r for r in ingest.validate_landing_batches(
         {log: read_landing(spark, d, log) for log in LOGS}).collect()}
@@ -67,9 +67,9 @@ def test_quarantine_holds_exactly_the_rejected_batches(spark, data_root):
     from subledger.plans import jobs
     d = os.path.join(data_root, "odd")
     got = jobs.landing_quarantine(spark, d).toPandas()
-    verdicts = ingest.validate_landing_batches({log: read_landing(spark, d, log) for log in LOGS}).toPandas()
+    decisions = ingest.validate_landing_batches({log: read_landing(spark, d, log) for log in LOGS}).toPandas()
     for log in LOGS:
         pdf = pd.read_parquet(os.path.join(d, f"{log}_landing.parquet"))
-        rejected = set(verdicts[(verdicts.log == log) & ~verdicts.accepted].load_batch)
+        rejected = set(decisions[(decisions.log == log) & ~decisions.accepted].load_batch)
         want = set(pdf[pdf.load_batch.isin(rejected)].arrival_seq)
         assert set(got[got.log == log].arrival_seq) == want

@@ -86,9 +86,9 @@ def test_generated_logs(spark, b, p, u):
     built = marts.build_marts(*views)
     for name, df in built.items():
         assert_same(df, folder, reference_sql(name))
-    m1 = built["mart_revenue_monthly"].groupBy().sum("revenue_usd").first()[0] or 0
-    m6 = built["mart_customer_360"].groupBy().sum("revenue_usd").first()[0] or 0
-    assert m1 == m6
+    revenue_monthly = built["mart_revenue_monthly"].groupBy().sum("revenue_usd").first()[0] or 0
+    customer_360 = built["mart_customer_360"].groupBy().sum("revenue_usd").first()[0] or 0
+    assert revenue_monthly == customer_360
     shuffled = marts.build_marts(*(v.repartition(3) for v in views))
     for name in ("mart_payment_reliability", "mart_customer_360"):
         assert normalized(shuffled[name].collect()) == normalized(built[name].collect())
