@@ -68,7 +68,12 @@ def read_mart(spark: SparkSession, gold_root: str, mart: str) -> DataFrame:
 
 
 def read_marts(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
-    return {m: read_mart(spark, gold_root, m) for m in M.MART_GRAINS}
+    """The latest committed version of every gold table (one small job over the commit records)."""
+    latest = dict(_commits(spark, gold_root).groupBy("mart").agg(F.max("run").alias("run")).collect())
+    missing = set(M.MART_GRAINS) - set(latest)
+    if missing:
+        raise FileNotFoundError(f"no committed version of {sorted(missing)}")
+    return {m: spark.read.parquet(os.path.join(gold_root, m, f"run={latest[m]}")) for m in M.MART_GRAINS}
 
 
 def run_quality_checks(spark: SparkSession, views: dict[str, DataFrame], gold_root: str,
