@@ -122,41 +122,47 @@ def _decode(text: str) -> dict[str, tuple[int, int]]:
 
 
 def _encode(months: dict[str, tuple[int, int]]) -> str:
-    return ";".join(f"{m}:{s}:{f}" for m, (s, f) in sorted(months.items()))
+    return ";".join(f"{m}:{int(s)}:{int(f)}" for m, (s, f) in sorted(months.items()))
 
 
 def _contribution(months: dict[str, tuple[int, int]], max_attempt) -> dict[str, tuple[int, int, int, int, int]]:
     has = max_attempt is not None
-    return {m: (1, s, f, int(max_attempt) if has else 0, 1 if has else 0) for m, (s, f) in months.items()}
+    return {m: (1, int(s), int(f), int(max_attempt) if has else 0, 1 if has else 0) for m, (s, f) in months.items()}
 
 
 def invoice_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per invoice: merge new events into its state and emit the change of its monthly contribution."""
+    """Per invoice: merge new events into its state and emit the change of its monthly contribution.
+
+    Groups hold a handful of rows, so the rows are walked as plain lists.
+    """
     if state.exists:
         months_text, max_attempt = state.get
-        max_attempt = None if max_attempt is None or pd.isna(max_attempt) else int(max_attempt)
+        max_attempt = None if max_attempt is None or max_attempt != max_attempt else int(max_attempt)
     else:
         months_text, max_attempt = "", None
     months = _decode(months_text)
     before = _contribution(months, max_attempt)
     for pdf in batches:
-        term = pdf[pdf["kind"] != "a"]
-        for m, k in zip(term["month"].astype(str), term["kind"]):
-            s, f = months.get(m, (0, 0))
-            months[m] = (max(s, int(k == "s")), max(f, int(k == "f")))
-        att = pdf.loc[pdf["kind"] == "a", "attempt_number"].dropna()
-        if len(att):
-            top = int(att.max())
-            max_attempt = top if max_attempt is None else max(max_attempt, top)
+        for m, k, a in zip(pdf["month"].tolist(), pdf["kind"].tolist(), pdf["attempt_number"].tolist()):
+            if k == "a":
+                if a is not None and a == a:
+                    max_attempt = int(a) if max_attempt is None else max(max_attempt, int(a))
+            else:
+                m = m.isoformat() if hasattr(m, "isoformat") else str(m)
+                s, f = months.get(m, (0, 0))
+                months[m] = (s | (k == "s"), f | (k == "f"))
     after = _contribution(months, max_attempt)
     state.update((_encode(months), max_attempt))
-    rows = []
+    cols = {f.name: [] for f in _DELTA_SCHEMA.fields}
     for m in sorted(set(before) | set(after)):
         b, a = before.get(m, (0,) * 5), after.get(m, (0,) * 5)
-        d = tuple(x - y for x, y in zip(a, b))
+        d = [x - y for x, y in zip(a, b)]
         if any(d):
-            rows.append((dt.date.fromisoformat(m),) + d)
-    yield pd.DataFrame(rows, columns=[f.name for f in _DELTA_SCHEMA.fields])
+            cols["month"].append(dt.date.fromisoformat(m))
+            for name, v in zip(list(cols)[1:], d):
+                cols[name].append(v)
+    if cols["month"]:
+        yield pd.DataFrame(cols)
 
 
 def reliability_from_sums(sums: DataFrame) -> DataFrame:
