@@ -131,10 +131,10 @@ def _count_rows(df: DataFrame) -> F.Column:
 def quality_report(views: dict[str, DataFrame], marts: dict[str, DataFrame]) -> DataFrame:
     """All 41 declared checks with their violation counts.
 
-    Not-null counts come from one ``count_if`` pass per model; the other
-    checks are counted as scalar subqueries, so only 41 numbers reach the
-    driver.  Pass materialized views and marts: each is read by several
-    checks.
+    Not-null and value-range counts come from one ``count_if`` pass per
+    model; the grouping checks are counted as scalar subqueries, so only 41
+    numbers reach the driver.  Pass materialized views and marts: each is
+    read by several checks.
     """
     parts: list[DataFrame] = []
 
@@ -149,16 +149,29 @@ def quality_report(views: dict[str, DataFrame], marts: dict[str, DataFrame]) ->
                          F.lit(c).alias("column_name"), F.col(c).cast(T.LongType()).alias("violations"))
                 for c in cols])).alias("r")).select("r.*"))
 
+    def gold_counts(frames: dict[str, DataFrame]) -> None:
+        """Not-null and value-range counts of each mart in one pass over it."""
+        rules: dict[str, list[tuple[str, str, F.Column]]] = {}
+        for m, c in GOLD_NOT_NULL:
+            rules.setdefault(m, []).append(("not_null", c, F.col(c).isNull()))
+        for m, c, lo, hi in VALUE_BETWEEN:
+            v = F.col(c).cast(T.DoubleType())
+            rules.setdefault(m, []).append(("value_between", c, v.isNotNull() & ~v.between(lo, hi)))
+        for m, rs in rules.items():
+            counts = frames[m].agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rs)])
+            parts.append(counts.select(F.explode(F.array(*[
+                F.struct(F.lit(m).alias("model"), F.lit(k).alias("check_name"), F.lit(c).alias("column_name"),
+                         F.col(f"r{i}").cast(T.LongType()).alias("violations"))
+                for i, (k, c, _) in enumerate(rs)])).alias("r")).select("r.*"))
+
     not_null_counts(SILVER_NOT_NULL, views)
-    not_null_counts(GOLD_NOT_NULL, marts)
+    gold_counts(marts)
 
     scalars: list[tuple[str, str, str, F.Column]] = []
     for m in SILVER_MODELS:
         scalars.append((m, "unique", "event_id", _count_rows(check_unique(views[m], m))))
     for m, g in MART_GRAINS.items():
         scalars.append((m, "grain_unique", ",".join(g), _count_rows(check_grain_unique_one(marts[m], m, g))))
-    for m, c, lo, hi in VALUE_BETWEEN:
-        scalars.append((m, "value_between", c, _count_rows(check_value_between_one(marts[m], m, c, lo, hi))))
     scalars.append(("mart_revenue_monthly", "not_flat", "revenue_usd",
                     _count_rows(check_revenue_not_flat(marts["mart_revenue_monthly"]))))
     scalars.append(("mart_payment_reliability_plan_monthly", "not_flat", "failure_rate_pct",
