@@ -15,7 +15,7 @@ from tests.test_loading import _nan_constant, payload_ok, row_bad
 PAYLOADS = [
     '{"a": NaN}', '{"a": "NaN"}', '{"a": "x, NaN, y", "b": NaN}', '{"a": [NaN, 1, NaN]}',
     '{"a": {"b": NaN}, "c": 1.50}', '{"a": 1', '[1, 2]', '"text"', '{"a": NaNa}', '{"a": 1} trailing',
-    '  {"a": null}  ', '{"a": "quote \\" NaN"}', '{"k": -1e5, "NaN": NaN}', None, '',
+    '  {"a": null}  ', '{"a": "quote \\" NaN"}', '{"k": -1e5, "NaN": NaN}', None, '', '{"a": 1, "a": NaN}',
 ]
 
 
