@@ -21,7 +21,7 @@ from subledger.plans.silver_gold import silver_views
 from subledger.session import shared_dir
 from subledger.sources import bronze
 from subledger.sources.schemas import LOGS
-from subledger.sources.tables import read_base, read_landing, read_log, table_path
+from subledger.sources.tables import read_base, read_base_csv, read_landing, read_log, table_path, write_base_csv
 
 AS_OF = dt.date(2025, 12, 31)
 LOAD_TIME = loading.DEFAULT_LOAD_TIME
@@ -270,7 +270,6 @@ def prepare_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_subscriptions": read_base(spark, data_dir, "base_subscriptions"),
         "base_invoices_payments": enriched.select(*inv.columns),
     }
-    from subledger.sources.tables import read_base_csv, write_base_csv
     counts = []
     for name, df in out.items():
         path = os.path.join(run, f"{name}.csv")
