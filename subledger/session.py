@@ -33,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "subledger",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         # Payloads are JSON objects in which a repeated key keeps its last value.
         "spark.sql.variant.allowDuplicateKeys": "true",
