@@ -247,7 +247,8 @@ def sample_copula(spark: SparkSession, data_dir: str) -> DataFrame:
     marg = copula.fit_marginals(frame, copula.COPULA_COLUMNS)
     corr = copula.fit_correlation(frame)
     n = frame.count()
-    return copula.sample_copula(spark, marg, corr, n, 42, prepare.history_start(AS_OF))
+    return copula.sample_copula(spark, marg, corr, n, 42, prepare.history_start(AS_OF),
+                                copula.plan_shares(frame))
 
 
 def prepare_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:

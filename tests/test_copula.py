@@ -67,8 +67,9 @@ def test_sample_reproduces_dependence_and_ranges(spark, sf001):
     marg = copula.fit_marginals(frame, copula.COPULA_COLUMNS)
     corr = copula.fit_correlation(frame)
     start = prepare.history_start(AS_OF)
-    s1 = copula.sample_copula(spark, marg, corr, 20000, 3, start)
-    s2 = copula.sample_copula(spark, marg, corr, 20000, 3, start).repartition(5)
+    plans = copula.plan_shares(frame)
+    s1 = copula.sample_copula(spark, marg, corr, 20000, 3, start, plans)
+    s2 = copula.sample_copula(spark, marg, corr, 20000, 3, start, plans).repartition(5)
     assert sorted(s1.collect()) == sorted(s2.collect())
     pdf = s1.toPandas()
     src = frame.toPandas()
@@ -76,6 +77,9 @@ def test_sample_reproduces_dependence_and_ranges(spark, sf001):
         assert pdf[c].min() >= src[c].min() and pdf[c].max() <= src[c].max()
         assert abs(pdf[c].median() - src[c].median()) <= 0.1 * (src[c].max() - src[c].min())
     assert pdf["signup_date"].between(start, AS_OF).all()
+    drawn = pdf["plan_id"].value_counts(normalize=True)
+    for plan, share in plans:
+        assert abs(drawn.get(plan, 0.0) - share) < 0.02
     fitted = {(r.column_a, r.column_b): r.correlation for r in corr.collect()}
     resampled = {(r.column_a, r.column_b): r.correlation
                  for r in copula.fit_correlation(
