@@ -92,7 +92,7 @@ def _labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
     """Buckets whose members are not all known to be connected, each member with the root of its component."""
     roots = components(links)
     labelled = staged(buckets.join(roots, buckets["rep"] == roots["id"], "left")
-                      .select("key", "rep", "n_shingles", "own", F.coalesce("root", "rep").alias("root")), "near-labels")
+                      .select("key", "rep", "n_shingles", "own", "keys", F.coalesce("root", "rep").alias("root")), "near-labels")
     open_keys = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     return labelled.join(open_keys.select("key"), "key")
 
@@ -120,17 +120,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, rounds: int = 2) -> Data
     ids = met.select("rep").distinct()
     sets = staged(texts.join(ids, F.col("doc_id") == F.col("rep"), "left_semi").dropDuplicates(["doc_id"])
                   .mapInPandas(_shingle_sets, "doc_id long, shingles array<long>"), "near-sets")
-    buckets = staged(met.join(_linkable(sets, percent), "rep"), "near-buckets")
+    buckets = staged(met.join(_linkable(sets, percent), "rep").join(reps.select("rep", "keys"), "rep"), "near-buckets")
 
     links, open_buckets = None, buckets.withColumn("root", F.col("rep"))
     # Two sets share at most what neither has alone, and their union holds what either has alone.
     similar = f"least(n_shingles - own, n - u) * 100 >= greatest(n_shingles + u, n + own) * {percent}"
 
     def met_pairs(others: DataFrame) -> DataFrame:
-        on = F.expr(f"key = k and root <> r and {similar}")
+        # Two documents may share many buckets, but meet in the first of them only.
+        on = F.expr(f"key = k and root <> r and {similar} and key = array_intersect(keys, other_keys)[0]")
         return open_buckets.join(others.select(
             F.col("key").alias("k"), F.col("rep").alias("o"), F.col("root").alias("r"),
-            F.col("n_shingles").alias("n"), F.col("own").alias("u")), on) \
+            F.col("n_shingles").alias("n"), F.col("own").alias("u"), F.col("keys").alias("other_keys")), on) \
             .select(F.least("rep", "o").alias("a"), F.greatest("rep", "o").alias("b")).distinct()
 
     for turn in range(rounds + 1):
