@@ -69,13 +69,27 @@ def stable_uuid(*parts) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
+def is_json_object(text) -> Column:
+    """True when the whole text is one JSON object, whatever the session's settings.
+
+    The text is read as the first of two array elements; anything after the
+    object would change the number of elements or the second one, a hash of the text.
+    """
+    t = F.btrim(_c(text), F.lit(" \t\r\n"))
+    mark = F.md5(t)
+    read = F.from_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')), "array<string>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(F.startswith(t, F.lit("{")) & (F.size(read) == 2) & (F.get(read, F.lit(1)) == mark), F.lit(False))
+
+
 def payload_reason(payload="raw_payload") -> Column:
     """Failure reason from a payload's top-level ``failure_reason`` field.
 
     Lower-cased, then leading and trailing U+0020 spaces removed; a missing or
     JSON-null field, an unparseable payload or an empty result is 'unknown'.
+    A key repeated in the payload keeps its last value.
     """
-    v = F.try_parse_json(_c(payload))
-    raw = F.try_variant_get(v, "$.failure_reason", "string")
+    fields = F.from_json(_c(payload), "failure_reason string", {"allowSingleQuotes": "false"})
+    raw = F.when(is_json_object(payload), fields["failure_reason"])
     norm = F.btrim(F.lower(raw), F.lit(" "))
     return F.when(norm.isNull() | (norm == ""), F.lit("unknown")).otherwise(norm)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subledger.functions.columns import is_json_object
 from subledger.sources.schemas import REQUIRED, log_fields
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -23,21 +24,13 @@ MAX_ABS_AMOUNT = 10 ** 10
 
 # A bare NaN token in value position, outside any string literal: the lookahead
 # requires an even number of quotes (string literals) between it and the end.
-_NAN_TOKEN = (r'(?<=[:,\[]\s{0,64})NaN(?=\s*+[,}\]])'
+_NAN_TOKEN = (r'([:,\[]\s*+)NaN(?=\s*+[,}\]])'
               r'(?=(?:[^"\\]++|\\.)*+(?:"(?:[^"\\]++|\\.)*+"(?:[^"\\]++|\\.)*+)*+$)')
 
 
 def nan_to_null(payload: Column) -> Column:
     """Payload text with every bare NaN value replaced by JSON null; everything else kept as sent."""
-    return F.regexp_replace(payload, _NAN_TOKEN, "null")
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object."""
-    t = F.btrim(text, F.lit(" \t\r\n"))
-    parsed = F.try_parse_json(t)
-    return (F.coalesce(F.startswith(t, F.lit("{")) & F.endswith(t, F.lit("}"))
-                       & F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT")), F.lit(False)))
+    return F.regexp_replace(payload, _NAN_TOKEN, "$1null")
 
 
 def clean_payload(payload: Column) -> tuple[Column, Column]:
@@ -74,7 +67,7 @@ def row_flags(landing: DataFrame, log: str) -> DataFrame:
         range_terms.append(~F.col("attempt_number").between(INT_MIN, INT_MAX))
     if "amount_usd" in types:
         amt = F.col("amount_usd")
-        cents = F.round(amt.try_cast(T.DecimalType(38, 6)), 2)
+        cents = F.round(amt.try_cast(T.DecimalType(38, 18)), 2)
         too_big = F.coalesce(F.abs(cents) >= F.lit(MAX_ABS_AMOUNT), F.abs(amt) >= F.lit(float(MAX_ABS_AMOUNT)))
         range_terms.append(F.when(~F.isnan(amt), too_big))
     range_bad = reduce(lambda a, b: a | b, [F.coalesce(t, F.lit(False)) for t in range_terms])
@@ -117,7 +110,7 @@ def to_log_rows(flagged: DataFrame, log: str, load_time) -> DataFrame:
         if name == "ingested_ts":
             c = F.coalesce(c, F.lit(load_time).cast(T.TimestampType()))
         elif name == "amount_usd":
-            c = F.when(~F.isnan(c), F.round(c.cast(T.DecimalType(38, 6)), 2)).cast(dtype)
+            c = F.when(~F.isnan(c), F.round(c.cast(T.DecimalType(38, 18)), 2)).cast(dtype)
         elif name == "raw_payload":
             c = F.col("_payload")
         else:

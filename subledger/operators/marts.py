@@ -11,6 +11,8 @@ load one task with its raw rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +35,12 @@ MART_GRAINS = {
 
 
 def _mean2(total: F.Column, n: F.Column, precision: int) -> F.Column:
-    """Exact decimal mean rounded half away from zero to 2 places; NULL when n is 0."""
-    return F.when(n > 0, half_up(total.cast(T.DecimalType(30, 2)) / n.cast(T.DecimalType(20, 0)), 2, precision))
+    """Exact mean rounded half away from zero to 2 places, in whole cents; NULL when n is 0."""
+    whole = T.DecimalType(38, 0)
+    twice = (F.abs(total.cast(T.DecimalType(30, 2))) * 200).cast(whole) + n.cast(whole)
+    parts = (n * 2).cast(whole)
+    cents = ((twice - twice % parts) / parts).cast(whole) * F.when(total < 0, -1).otherwise(1)
+    return F.when(n > 0, (cents.cast(T.DecimalType(30, 0)) * F.lit(Decimal("0.01"))).cast(T.DecimalType(precision, 2)))
 
 
 def mart_revenue_monthly(billing: DataFrame) -> DataFrame:

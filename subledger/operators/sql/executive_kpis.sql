@@ -8,7 +8,7 @@ WITH inv AS (
            max(CASE WHEN event_name = 'payment_attempted' THEN attempt_number END) AS ma
     FROM payment_events WHERE invoice_id IS NOT NULL GROUP BY invoice_id
 ), cust AS (
-    SELECT customer_id, max(has_cancel_intent) AS c FROM {{mart_customer_360}} GROUP BY customer_id
+    SELECT customer_id, max(has_cancel_intent) AS c FROM mart_customer_360 GROUP BY customer_id
 )
 SELECT (SELECT CAST(sum(amount_usd) AS DECIMAL(22,2)) FROM inv) AS total_revenue_usd,
        (SELECT CAST(count(DISTINCT customer_id) AS BIGINT) FROM inv) AS paying_customers,

@@ -1,4 +1,4 @@
-WITH m AS (SELECT * FROM {{mart_customer_360}})
+WITH m AS (SELECT * FROM mart_customer_360)
 SELECT a.month, a.customer_id, a.failed_invoices, a.sessions,
        CAST(coalesce(b.sessions, 0) AS BIGINT) AS sessions_next_month,
        CAST(coalesce(b.sessions, 0) - a.sessions AS BIGINT) AS session_change

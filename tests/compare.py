@@ -9,6 +9,9 @@ from decimal import Decimal
 
 import duckdb
 
+from subledger.operators.reference_sql import reads_marts, reference_sql
+from tests.expected_marts import SCHEMAS, expected_marts
+
 
 def duckdb_result(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
@@ -16,6 +19,9 @@ def duckdb_result(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     for fn in os.listdir(data_dir):
         if fn.endswith(".parquet"):
             con.execute(f"CREATE VIEW {fn[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, fn)}')")
+    if reads_marts(sql):
+        for name, table in expected_marts(data_dir).items():
+            con.register(name, table)
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -53,3 +59,8 @@ def assert_same(spark_df, data_dir: str, sql: str) -> None:
     assert len(got) == len(exp), (len(got), len(exp))
     diff = [(g, e) for g, e in zip(got, exp) if g != e]
     assert not diff, diff[:5]
+
+
+def mart_sql(name: str) -> str:
+    """SQL for a mart: its own reference statement, or the rows worked out in Python."""
+    return f"SELECT * FROM {name}" if name in SCHEMAS else reference_sql(name)

@@ -9,10 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from subledger.operators import marts, staging
-from subledger.operators.reference_sql import reference_sql
 from subledger.plans import gold, jobs
 from subledger.sources.tables import read_base, read_log
-from tests.compare import assert_same, normalized
+from tests.compare import assert_same, mart_sql, normalized
 from tests.test_loading import expected_new_ids
 
 
@@ -89,4 +88,4 @@ def test_customer_360_after_ingest_matches_sql_over_extended_logs(spark, data_ro
             stored = pa.concat_tables([stored, added])
         pq.write_table(stored, os.path.join(ext, f"{log}_events.parquet"))
     got = jobs.customer_360_after_ingest(spark, d)
-    assert_same(got, ext, reference_sql("mart_customer_360"))
+    assert_same(got, ext, mart_sql("mart_customer_360"))

@@ -6,7 +6,10 @@ import os
 import pandas as pd
 import pytest
 
-from subledger.operators import audit, ingest
+from pyspark.sql import functions as F
+
+from subledger.functions import payload_reason
+from subledger.operators import audit, ingest, marts
 from subledger.sources.schemas import LOGS
 from subledger.sources.tables import read_landing, read_log
 from tests.test_loading import _nan_constant, payload_ok, row_bad
@@ -16,6 +19,7 @@ PAYLOADS = [
     '{"a": NaN}', '{"a": "NaN"}', '{"a": "x, NaN, y", "b": NaN}', '{"a": [NaN, 1, NaN]}',
     '{"a": {"b": NaN}, "c": 1.50}', '{"a": 1', '[1, 2]', '"text"', '{"a": NaNa}', '{"a": 1} trailing',
     '  {"a": null}  ', '{"a": "quote \\" NaN"}', '{"k": -1e5, "NaN": NaN}', None, '', '{"a": 1, "a": NaN}',
+    '{"a": 1}{"b": 2}', '{"a": 1} junk}', '{"a": 1}, {"b": 2}', '{"a": ' + " " * 70 + "NaN}", "{'a': 1}", '{"a": 1, "a": 2}', "{}",
 ]
 
 
@@ -73,3 +77,21 @@ def test_quarantine_holds_exactly_the_rejected_batches(spark, data_root):
         rejected = set(decisions[(decisions.log == log) & ~decisions.accepted].load_batch)
         want = set(pdf[pdf.load_batch.isin(rejected)].arrival_seq)
         assert set(got[got.log == log].arrival_seq) == want
+
+
+def test_payload_rules_do_not_depend_on_the_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    text = '{"failure_reason": "first", "failure_reason": " Last "}'
+    df = plain.createDataFrame([(text,)], "raw_payload string")
+    valid, _ = ingest.clean_payload(df["raw_payload"])
+    assert tuple(df.select(valid, payload_reason("raw_payload")).first()) == (True, "last")
+
+
+def test_amounts_and_means_round_once(spark):
+    df = spark.createDataFrame([(1.0049996, "2025-01-01")], "amount_usd double, d string")
+    cents = F.round(df["amount_usd"].cast("decimal(38,18)"), 2)
+    assert str(df.select(cents).first()[0]) == "1.00"
+    row = spark.sql("select cast(999999.99 as decimal(22,2)) total, 200000000L n, cast(-0.25 as decimal(22,2)) low, 10L m")
+    mean = row.select(marts._mean2(F.col("total"), F.col("n"), 12), marts._mean2(F.col("low"), F.col("m"), 12)).first()
+    assert [str(v) for v in mean] == ["0.00", "-0.03"]

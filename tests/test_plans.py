@@ -9,10 +9,9 @@ from decimal import Decimal
 import pytest
 
 from subledger.operators import marts, staging
-from subledger.operators.reference_sql import reference_sql
 from subledger.plans import jobs, silver_gold
 from subledger.sources.tables import read_log
-from tests.compare import assert_same
+from tests.compare import assert_same, mart_sql
 from tests.test_properties import _write
 
 READ_ONLY = [
@@ -64,4 +63,4 @@ def test_hot_customer_changes_no_result(spark):
              staging.stg_payment_events(read_log(spark, folder, "payment").repartition(6)),
              staging.stg_product_events(read_log(spark, folder, "product").repartition(6)))
     for name, df in marts.build_marts(*views).items():
-        assert_same(df, folder, reference_sql(name))
+        assert_same(df, folder, mart_sql(name))

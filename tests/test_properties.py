@@ -13,10 +13,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from subledger.operators import marts, staging
-from subledger.operators.reference_sql import reference_sql
 from subledger.sources.schemas import log_columns
 from subledger.sources.tables import read_log
-from tests.compare import assert_same, normalized
+from tests.compare import assert_same, mart_sql, normalized
 
 CUSTOMERS = ["C1", "C2", "c1", "C1 ", None]
 INVOICES = ["N1", "N2", "N3", "N4", None]
@@ -85,7 +84,7 @@ def test_generated_logs(spark, b, p, u):
              staging.stg_product_events(read_log(spark, folder, "product")))
     built = marts.build_marts(*views)
     for name, df in built.items():
-        assert_same(df, folder, reference_sql(name))
+        assert_same(df, folder, mart_sql(name))
     revenue_monthly = built["mart_revenue_monthly"].groupBy().sum("revenue_usd").first()[0] or 0
     customer_360 = built["mart_customer_360"].groupBy().sum("revenue_usd").first()[0] or 0
     assert revenue_monthly == customer_360

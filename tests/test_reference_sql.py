@@ -2,11 +2,12 @@
 
 import pytest
 
-from subledger.operators.reference_sql import reference_sql, reference_sql_all
+from subledger.operators.reference_sql import reference_sql_all
 from subledger.plans import jobs, silver_gold
-from tests.compare import assert_same
+from tests.compare import assert_same, mart_sql
+from tests.expected_marts import SCHEMAS
 
-NAMES = sorted(reference_sql_all())
+NAMES = sorted({*reference_sql_all(), *SCHEMAS})
 
 
 def job(name):
@@ -15,11 +16,11 @@ def job(name):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf001, name):
-    assert_same(job(name)(spark, sf001), sf001, reference_sql(name))
+    assert_same(job(name)(spark, sf001), sf001, mart_sql(name))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     import os
     d = os.path.join(data_root, "odd")
-    assert_same(job(name)(spark, d), d, reference_sql(name))
+    assert_same(job(name)(spark, d), d, mart_sql(name))
