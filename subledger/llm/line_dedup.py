@@ -1,7 +1,8 @@
 """Line deduplication by content-defined chunks of lines.
 
-A rolling hash over the hashes of two neighbouring lines decides where a chunk ends, so
-the same passage is cut the same way wherever it stands, whatever lines are put before it.
+A rolling hash over the hashes of two neighbouring lines decides where a chunk ends: where it
+is smaller than just before and after.  So every chunk has two lines or more, three on average, and the same
+passage is cut the same way wherever it stands, whatever lines are put before it.
 Chunks that occur more than once are found by hash, then compared byte by byte.
 """
 
@@ -12,20 +13,18 @@ from pyspark.sql import functions as F
 
 from subledger.llm.common import read_table, staged, whole_text
 
-#: One pair of neighbouring lines in so many ends a chunk.
-MEAN_PAIRS = 2
-
 
 def _chunks(docs: DataFrame) -> DataFrame:
     """Chunks of at least two lines: doc_id, first and last line number, content and its hash."""
-    ends = ("array_append(filter(sequence(1, size(lines) - 1), i -> "
-            f"pmod(xxhash64(hashes[i - 1], hashes[i]), {MEAN_PAIRS}) = 0), size(lines) - 1)")
+    rolling = "transform(sequence(1, size(lines) - 1), i -> xxhash64(hashes[i - 1], hashes[i]))"
+    ends = ("array_append(filter(sequence(0, size(rolling) - 1), i -> rolling[i] < get(rolling, i - 1) "
+            "and rolling[i] < get(rolling, i + 1)), size(lines) - 1)")
     return (docs.select("doc_id", F.split(whole_text(), "\n").alias("lines")).where("size(lines) > 1")
             .withColumn("hashes", F.expr("transform(lines, l -> xxhash64(l))"))
-            .withColumn("ends", F.array_distinct(F.expr(ends)))
+            .withColumn("rolling", F.expr(rolling)).withColumn("ends", F.expr(ends))
             .select("doc_id", "lines", F.expr(
                 "transform(ends, (e, i) -> named_struct('first', if(i = 0, 0, ends[i - 1] + 1), 'last', e))").alias("spans"))
-            .select("doc_id", "lines", F.explode(F.expr("filter(spans, s -> s.last > s.first)")).alias("span"))
+            .select("doc_id", "lines", F.explode("spans").alias("span"))
             .select("doc_id", "span.*", F.expr("array_join(slice(lines, span.first + 1, span.last - span.first + 1), '\n')")
                     .alias("content"))
             .where(r"content rlike '[^\\x20\\x09-\\x0D]'").withColumn("hash", F.xxhash64("content")))

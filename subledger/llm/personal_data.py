@@ -107,8 +107,10 @@ def learn_judge(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[list,
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select("doc_id", "text")
             .mapInPandas(proposed, "doc_id long, hit double, features array<double>").toPandas())
+    if rows.empty:
+        return [], 2.0
     rows = rows.assign(key=rows["features"].map(tuple)).sort_values(["doc_id", "key"])
-    x, y = np.array(rows["features"].tolist(), float).reshape(len(rows), -1), rows["hit"].to_numpy()
+    x, y = np.array(rows["features"].tolist(), float), rows["hit"].to_numpy()
     held = rows["doc_id"].to_numpy() % 5 == 0
     trees = boost(x[~held], y[~held])
     chance, hit = boosted_chance(trees, x[held]), y[held]
