@@ -79,13 +79,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linkable(sets: DataFrame, percent: int) -> DataFrame:
-    """The documents (rep) that may have a link, with how many of their shingles no other document has (own)."""
-    own = (sets.select("doc_id", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("doc_id"))
-           .where("holders = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
-    return sets.select("doc_id", F.size("shingles").alias("n")).join(own, "doc_id", "left") \
-        .select(F.col("doc_id").alias("rep"), "n", F.coalesce("own", F.lit(0)).alias("own")) \
-        .where(f"(n - own) * 100 >= n * {percent}").drop("n")
+    """The documents (rep) that may have a link, with how many of their shingles no other such document has (own)."""
+    for _ in range(2):  # those that leave first take shingles with them, which tells more about the rest
+        own = (sets.select("doc_id", F.explode("shingles").alias("shingle"))
+               .groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("doc_id"))
+               .where("holders = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
+        rest = staged(sets.select("doc_id", F.size("shingles").alias("n")).join(own, "doc_id", "left")
+                      .select("doc_id", "n", F.coalesce("own", F.lit(0)).alias("own"))
+                      .where(f"(n - own) * 100 >= n * {percent}").drop("n"), "near-linkable")
+        sets = sets.join(rest, "doc_id", "left_semi")
+    return rest.withColumnRenamed("doc_id", "rep")
 
 
 def _labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
