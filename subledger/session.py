@@ -35,8 +35,6 @@ def build_session(master: str | None = None, app_name: str = "subledger",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        # Payloads are JSON objects in which a repeated key keeps its last value.
-        "spark.sql.variant.allowDuplicateKeys": "true",
         # Streaming state (per invoice, per customer-month) can outgrow executor memory: keep it in RocksDB.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
