@@ -4,7 +4,8 @@
 
 ``<job>`` is any job of ``subledger.plans.jobs`` or ``subledger.plans.silver_gold``
 (for example ``mart_customer_360`` or ``run_quality_checks``); ``python -m subledger
---list`` prints them.
+--list`` prints them.  After ``run_quality_checks`` the exit code is 1 if a check failed; the
+whole report is written first.
 """
 
 from __future__ import annotations
@@ -44,6 +45,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job, a data folder and an output path")
     spark = build_session(args.master)
     found[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    if args.job == "run_quality_checks":
+        broken = spark.read.parquet(args.output).where("not passed").count()
+        if broken:
+            print(f"{broken} checks failed; see {args.output}", file=sys.stderr)
+            return 1
     return 0
 
 

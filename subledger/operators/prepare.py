@@ -46,8 +46,10 @@ def history_start(as_of: dt.date, months: int = 12) -> dt.date:
     return d.replace(day=1)
 
 
-_ISO_DATE_TIME = (r"^\d{4}-\d{2}-\d{2}"
-                  r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$")
+# An ISO 8601 date, extended (2025-03-01) or basic (20250301), and a possible time of day.
+_HOUR, _SIXTY = r"(?:[01][0-9]|2[0-3])", r"[0-5][0-9]"
+_ISO_DATE_TIME = (r"\A([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"
+                  rf"(?:[T ]{_HOUR}(?::?{_SIXTY}(?::?{_SIXTY}(?:[.,][0-9]+)?)?)?(?:Z|[+-]{_HOUR}(?::?{_SIXTY})?)?)?\z")
 
 
 def _key_pick(key: F.Column, n) -> F.Column:
@@ -63,7 +65,7 @@ def clamp_signup_dates(customers: DataFrame, as_of: dt.date, months: int = 12) -
     """
     start = history_start(as_of, months)
     s = F.col("signup_date").cast(T.StringType())
-    parsed = F.when(s.rlike(_ISO_DATE_TIME), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
+    parsed = F.when(s.rlike(_ISO_DATE_TIME), F.try_to_date(F.regexp_replace(s, _ISO_DATE_TIME, "$1-$3-$4"), "yyyy-MM-dd"))
     start_l, asof_l = F.lit(start), F.lit(as_of)
     key = F.col("customer_id")
     outcome = (F.when(parsed.isNull(), "unparsed").when(parsed < start_l, "early")

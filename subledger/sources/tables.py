@@ -43,18 +43,23 @@ def read_base(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _conform(read_table(spark, data_dir, name), BASE_SCHEMAS[name])
 
 
-def read_base_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV base table; empty cells are missing values."""
+def read_base_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+    """Read a headed CSV base table; empty cells are missing values.
+
+    Quotes inside a cell are doubled.  Cells that hold line breaks need ``multi_line``, which
+    reads each file in one piece.
+    """
     return (spark.read.schema(BASE_SCHEMAS[name])
             .option("header", True).option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "").option("emptyValue", None)
+            .option("escape", '"').option("multiLine", multi_line)
             .csv(path))
 
 
 def write_base_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV base table (one folder of part files)."""
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

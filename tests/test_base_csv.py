@@ -20,3 +20,16 @@ def test_csv_round_trip(spark, data_root, scratch, name):
                            for c, t in src.dtypes])
     assert back.columns == src.columns
     assert normalized(back.collect()) == normalized(expected.collect())
+
+
+def test_reads_quotes_and_line_breaks_written_by_pandas(spark, scratch):
+    import pandas as pd
+    row = {f.name: None for f in BASE_SCHEMAS["base_customers"].fields}
+    rows = [row | {"customer_id": "C1", "industry": 'say "hi", twice\nthen stop'}, row | {"customer_id": "C2", "industry": "plain"}]
+    path = os.path.join(scratch, "customers.csv")
+    pd.DataFrame(rows).to_csv(path, index=False)
+    got = {r.customer_id: r.industry for r in read_base_csv(spark, path, "base_customers", multi_line=True).collect()}
+    assert got == {r["customer_id"]: r["industry"] for r in rows}
+    write_base_csv(spark.createDataFrame([(1, 'a "b"')], "i int, t string"), os.path.join(scratch, "quoted"))
+    parts = [f for f in os.listdir(os.path.join(scratch, "quoted")) if f.endswith(".csv")]
+    assert [t for f in parts for t in pd.read_csv(os.path.join(scratch, "quoted", f))["t"]] == ['a "b"']

@@ -103,3 +103,14 @@ def test_score_customer_risk_formula(spark, data_root):
         fail = 0.35 * churn + (0.03 if c.country == "IN" else 0.0) - (0.01 if c.country in ("US", "CA") else 0.0)
         assert g.churn_propensity == pytest.approx(round(churn, 4), abs=1e-9)
         assert g.fail_prob == pytest.approx(min(max(fail, 0.02), 0.25), abs=1e-12)
+
+
+def test_signup_dates_that_are_not_iso_are_unparsed(spark):
+    day = AS_OF - dt.timedelta(days=20)
+    iso, basic = day.isoformat(), day.strftime("%Y%m%d")
+    good = [iso, basic, f"{iso}T10", f"{iso}T10:59", f"{iso} 23:00:59.5Z", f"{iso}T10:00+02:00"]
+    bad = [f"{iso}T99:99", f"{iso}\n", f"{iso}T24:01", iso[:7], "2025-02-30", f"{iso} soon", "", None]
+    rows = spark.createDataFrame([(str(i), s) for i, s in enumerate(good + bad)], "customer_id string, signup_date string")
+    got = {int(r.customer_id): (r.outcome, r.signup_date) for r in prepare.clamp_signup_dates(rows, AS_OF).collect()}
+    assert all(got[i] == ("kept", day) for i in range(len(good))), got
+    assert all(got[i][0] == "unparsed" for i in range(len(good), len(good + bad))), got
