@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from subledger.functions import div_or_null, utc_month
 from subledger.operators.marts import ATTEMPTED, SUCCEEDED, invoice_payment_facts
 from subledger.operators.measures import first_invoice_rows
+from subledger.operators.prepare import PLAN_PRICE_USD
 
 
 def invoice_payment_status(billing: DataFrame, payments: DataFrame) -> DataFrame:
@@ -147,3 +148,23 @@ def cohort_retention(billing: DataFrame) -> DataFrame:
     return kept.join(sized, "cohort_month").select(
         "cohort_month", "months_since", "cohort_customers", "retained_customers",
         div_or_null("retained_customers", "cohort_customers").alias("retention_rate"))
+
+
+def plan_change_revenue(changes: DataFrame) -> DataFrame:
+    """Monthly recurring revenue gained and lost per month and pair of plans.
+
+    An event sent again, under another event_id or loaded at another time, is one change.
+    Plans count without case and surrounding spaces; an unknown plan costs as much as BASIC.
+    """
+    plans = {c: F.btrim(F.upper(c), F.lit(" ")) for c in ("plan_id", "old_plan_id", "new_plan_id")}
+    once = (changes.withColumns(plans).where("old_plan_id <> '' and new_plan_id <> '' and old_plan_id <> new_plan_id")
+            .drop("event_id", "ingested_ts").distinct())
+    prices = F.create_map(*[F.lit(x) for plan in PLAN_PRICE_USD.items() for x in plan])
+
+    def price(plan: str) -> F.Column:
+        return F.coalesce(F.try_element_at(prices, F.col(plan)), F.lit(PLAN_PRICE_USD["BASIC"])).cast("decimal(12,2)")
+
+    pairs = once.groupBy(utc_month("event_ts").alias("month"), "old_plan_id", "new_plan_id").agg(
+        F.count(F.lit(1)).alias("plan_changes"), F.count_distinct("customer_id").alias("customers"))
+    moved = F.col("plan_changes").cast("decimal(18,0)") * (price("new_plan_id") - price("old_plan_id"))
+    return pairs.withColumn("revenue_change_usd", moved.cast("decimal(22,2)"))

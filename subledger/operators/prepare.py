@@ -153,10 +153,9 @@ def conform_invoice_outcomes(invoices: DataFrame, fill_reason: str = "unknown")
 
 def enrich_invoices(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Each invoice with its customer's stored country, channel and plan; invoices without a customer kept."""
-    cust = (customers.groupBy("customer_id")
-            .agg(F.min(F.struct("country", "channel", "plan_id")).alias("c"))
-            .select("customer_id", F.col("c.country").alias("customer_country"),
-                    F.col("c.channel").alias("customer_channel"), F.col("c.plan_id").alias("customer_plan_id")))
+    # customer_id is unique in the customer table: joined as it is, a customer with very many invoices can be split.
+    cust = customers.select("customer_id", F.col("country").alias("customer_country"),
+                            F.col("channel").alias("customer_channel"), F.col("plan_id").alias("customer_plan_id"))
     return invoices.join(cust, "customer_id", "left").select(
         "invoice_id", "customer_id", "invoice_date", "amount_usd", "final_status",
         "customer_country", "customer_channel", "customer_plan_id")

@@ -21,7 +21,7 @@ from subledger.plans.silver_gold import silver_views
 from subledger.session import shared_dir
 from subledger.sources import bronze
 from subledger.sources.schemas import LOGS
-from subledger.sources.tables import read_base, read_base_csv, read_landing, read_log, table_path, write_base_csv
+from subledger.sources.tables import read_base, read_base_csv, read_landing, read_log, read_table, table_path, write_base_csv
 
 AS_OF = dt.date(2025, 12, 31)
 LOAD_TIME = loading.DEFAULT_LOAD_TIME
@@ -160,6 +160,10 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- profiles -----------------------------------------------------------------
 
+def plan_change_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.plan_change_revenue(read_table(spark, data_dir, "plan_change_events"))
+
+
 def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_row_counts(_base(spark, data_dir))
 
