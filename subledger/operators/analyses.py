@@ -69,18 +69,14 @@ def most_affected_plan_months(plan_reliability: DataFrame, k: int = 10) -> DataF
 def failure_then_engagement_change(customer_360: DataFrame) -> DataFrame:
     """Sessions in each customer-month with a payment failure against sessions the next calendar month.
 
-    The next month is found by an equi-join on (customer_id, month); the
-    mart holds one row per key, so the join cannot fan out.
+    The mart holds one row per customer and month, so the next month is the
+    customer's next row, if that is the next calendar month.
     """
-    fails = customer_360.where(F.col("failed_invoices") > 0).select(
-        "month", "customer_id", "failed_invoices", "sessions",
-        F.add_months("month", 1).alias("_next"))
-    nxt = customer_360.select(F.col("customer_id").alias("_c"), F.col("month").alias("_m"),
-                    F.col("sessions").alias("_s"))
-    j = fails.join(nxt, (fails.customer_id == nxt._c) & (fails._next == nxt._m), "left")
-    nxt_s = F.coalesce(F.col("_s"), F.lit(0)).cast(T.LongType())
-    return j.select("month", "customer_id", "failed_invoices", "sessions",
-                    nxt_s.alias("sessions_next_month"), (nxt_s - F.col("sessions")).alias("session_change"))
+    w = Window.partitionBy("customer_id").orderBy("month")
+    follows = F.lead("month").over(w) == F.add_months("month", 1)
+    later = F.coalesce(F.when(follows, F.lead("sessions").over(w)), F.lit(0)).cast(T.LongType())
+    return customer_360.select("month", "customer_id", "failed_invoices", "sessions", later.alias("sessions_next_month")) \
+        .where("failed_invoices > 0").withColumn("session_change", F.col("sessions_next_month") - F.col("sessions"))
 
 
 def failure_cancel_association(customer_360: DataFrame) -> DataFrame:
@@ -168,3 +164,66 @@ def plan_change_revenue(changes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("plan_changes"), F.count_distinct("customer_id").alias("customers"))
     moved = F.col("plan_changes").cast("decimal(18,0)") * (price("new_plan_id") - price("old_plan_id"))
     return pairs.withColumn("revenue_change_usd", moved.cast("decimal(22,2)"))
+
+
+def revenue_change_drivers(billing: DataFrame) -> DataFrame:
+    """Each month's invoiced revenue and the five parts of its change from the calendar month before.
+
+    One row per calendar month from the first to the last with invoices.  A customer's months are
+    compared with each other only; a month without an invoice puts the revenue before it under lost.
+    """
+    month = F.col("month")
+    per = billing.where("event_name = 'invoice_created'").groupBy("customer_id", utc_month("event_ts").alias("month")).agg(
+        F.coalesce(F.sum("amount_usd"), F.lit(0)).cast("decimal(22,2)").alias("usd"))
+    w = Window.partitionBy("customer_id").orderBy("month")
+    per = per.select("month", "usd", F.lag("month").over(w).alias("before"), F.lag("usd").over(w).alias("usd_before"),
+                     F.lead("month").over(w).alias("after"))
+    in_row = F.col("before") == F.add_months("month", -1)
+    change = F.when(in_row, F.col("usd") - F.col("usd_before"))
+    parts = {"revenue_usd": F.col("usd"), "new_usd": F.when(F.col("before").isNull(), F.col("usd")),
+             "returning_usd": F.when(~in_row, F.col("usd")), "growing_usd": F.when(change > 0, change),
+             "shrinking_usd": F.when(change < 0, change), "lost_usd": F.lit(None)}
+    names = list(parts)
+
+    def row(at: F.Column, billed: bool, values: dict[str, F.Column]) -> F.Column:
+        return F.struct(at.alias("month"), F.lit(billed).alias("billed"),
+                        *[values.get(c, F.lit(None)).cast("decimal(23,2)").alias(c) for c in names])
+
+    gone = F.col("after").isNull() | (F.col("after") > F.add_months("month", 1))
+    rows = F.array_compact(F.array(row(month, True, parts), F.when(gone, row(F.add_months("month", 1), False, {"lost_usd": -F.col("usd")}))))
+    monthly = per.select(F.inline(rows)).groupBy("month").agg(F.max("billed").alias("billed"), *[F.sum(c).alias(c) for c in names])
+    # From here on there is one row per month.
+    monthly = monthly.withColumn("last", F.max(F.when(F.col("billed"), month)).over(Window.partitionBy())).where("month <= last")
+    until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), month)
+    filled = monthly.select("*", until.alias("until")).select(
+        "*", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("at"))
+    return filled.select(F.col("at").alias("month"), *[
+        F.coalesce(F.when(F.col("at") == month, F.col(c)), F.lit(0)).cast("decimal(22,2)").alias(c) for c in names])
+
+
+def reconcile_invoices(invoices: DataFrame, billing: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per invoice and way in which the base table, the billing log and the payment log disagree on it.
+
+    Both logs are reduced to one row per invoice in one aggregation before they meet the base table.
+    Rows without an invoice_id are ignored.
+    """
+    outcome = F.when(F.col("event_name").isin("payment_succeeded", "payment_failed"), F.struct("event_ts", "event_id", "event_name"))
+    seen = billing.where("event_name = 'invoice_created'").select("invoice_id", "amount_usd", F.lit(1).alias("billed"), F.lit(None).alias("outcome")) \
+        .unionByName(payments.select("invoice_id", "amount_usd", F.lit(0).alias("billed"), outcome.alias("outcome"))) \
+        .where("invoice_id is not null").groupBy("invoice_id").agg(
+            F.sum("billed").alias("billed"), F.min("amount_usd").alias("low"), F.max("amount_usd").alias("high"),
+            F.max("outcome")["event_name"].alias("outcome"))
+    base = invoices.where("invoice_id is not null").select(
+        "invoice_id", F.col("amount_usd").cast("decimal(12,2)").alias("amount_usd"),
+        F.btrim(F.lower("final_status"), F.lit(" ")).alias("status"), F.lit(True).alias("known"))
+    known, billed, outcome = F.col("known").isNotNull(), F.coalesce("billed", F.lit(0)), F.col("outcome")
+    issues = {
+        "not_in_base": ~known,
+        "not_billed": known & (billed == 0),
+        "billed_again": known & (billed > 1),
+        "amount_differs": (F.col("low") != F.col("amount_usd")) | (F.col("high") != F.col("amount_usd")),
+        "no_outcome": known & outcome.isNull(),
+        "outcome_differs": F.col("status").isin("succeeded", "failed") & (outcome != F.concat(F.lit("payment_"), F.col("status"))),
+    }
+    found = F.array_compact(F.array(*[F.when(holds, F.lit(issue)) for issue, holds in issues.items()]))
+    return base.join(seen, "invoice_id", "full").select("invoice_id", F.explode(found).alias("issue"), "amount_usd")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subledger.session import shared_dir
+
 PLANS = ["BASIC", "PRO", "TEAM"]
 # Monthly list price in USD of each plan.
 PLAN_PRICE_USD = {"BASIC": "29.00", "PRO": "99.00", "TEAM": "249.00"}
@@ -83,6 +85,7 @@ def assign_customer_ids(customers: DataFrame, prefix: str = "CUST-") -> DataFram
     Rows are range-partitioned and sorted on the id; each partition numbers
     its own rows, a small per-partition count table (one row per partition)
     gives each partition its offset, and the offsets are broadcast back.
+    The numbered rows are written once, so that counts and rows come from the same partitions.
     """
     order = [F.col("customer_id").asc_nulls_last()] + [F.col(c).asc_nulls_last()
                                                       for c in customers.columns if c != "customer_id"]
@@ -90,7 +93,9 @@ def assign_customer_ids(customers: DataFrame, prefix: str = "CUST-") -> DataFram
     ranged = ranged.select("customer_id", F.spark_partition_id().alias("_p"),
                            F.monotonically_increasing_id().alias("_mid"))
     local = F.col("_mid") - F.shiftleft(F.col("_p").cast(T.LongType()), 33)
-    ranged = ranged.select("customer_id", "_p", local.alias("_i"))
+    path = shared_dir(customers.sparkSession, "customer-ids")
+    ranged.select("customer_id", "_p", local.alias("_i")).write.parquet(path)
+    ranged = customers.sparkSession.read.parquet(path)
     counts = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_off"))
     pos = F.col("_off") + F.col("_i") + 1
@@ -165,21 +170,23 @@ def sample_exact(df: DataFrame, n: int, key: list[str], order: list[str], seed:
     """Exactly ``n`` rows without replacement (all rows when there are fewer), repeatable for a seed.
 
     Each row gets a 64-bit hash of (seed, key); the n smallest hashes win,
-    which is a uniform sample for a good hash.  A quantile of the hash
-    pre-filters the candidates so the exact top-n touches about n rows.
+    which is a uniform sample for a good hash.  Rows are counted by the hash's
+    first 16 bits: slices below the cut are taken whole, and only the slice
+    that holds the cut is ordered.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key], *[F.col(c) for c in df.columns if c not in key])
     hashed = df.select("*", h.alias("_h"))
-    total = hashed.count()
-    if total <= n:
+    part = F.shiftright("_h", 48)
+    left, cut = n, None
+    for r in sorted(hashed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows")).collect()):
+        if r["rows"] > left:
+            cut = r["part"]
+            break
+        left -= r["rows"]
+    if cut is None:
         return df.orderBy(*order)
-    frac = min(1.0, n / total)
-    cut = hashed.select(F.percentile_approx("_h", min(1.0, frac * 1.02 + 1e-4), 100000)).first()[0]
-    cand = hashed.where(F.col("_h") <= F.lit(cut))
-    if cand.count() < n:
-        cand = hashed
-    tie = [F.col("_h")] + [F.col(c) for c in df.columns]
-    return cand.orderBy(*tie).limit(n).drop("_h").orderBy(*order)
+    rest = hashed.where(part == cut).orderBy("_h", *df.columns).limit(left)
+    return hashed.where(part < cut).union(rest).drop("_h").orderBy(*order)
 
 
 def sample_users_exact(users: DataFrame, n: int = 130_000, seed: int = 42) -> DataFrame:

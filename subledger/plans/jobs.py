@@ -1,9 +1,9 @@
 """One job per query: ``job(spark, data_dir) -> DataFrame``.
 
 Read-only jobs read the tables in ``data_dir`` and return a lazy DataFrame.
-Jobs that load or materialize work on a writable copy of the stored logs in
-a fresh run folder under the shared checkpoint folder, and return what they
-wrote, read back from there.
+Jobs that load write their new rows to a fresh run folder under the shared
+checkpoint folder and read them together with the stored logs, which stay
+as they are.
 """
 
 from __future__ import annotations
@@ -160,6 +160,15 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- profiles -----------------------------------------------------------------
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.revenue_change_drivers(read_log(spark, data_dir, "billing"))
+
+
+def reconcile_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.reconcile_invoices(read_base(spark, data_dir, "base_invoices_payments"),
+                                       read_log(spark, data_dir, "billing"), read_log(spark, data_dir, "payment"))
+
+
 def plan_change_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.plan_change_revenue(read_table(spark, data_dir, "plan_change_events"))
 
@@ -264,11 +273,8 @@ def prepare_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     conformed = (prepare.conform_customers(cust).join(dates, "customer_id", "left")
                  .withColumn("signup_date", F.col("_d")).drop("_d"))
     inv = prepare.conform_invoice_outcomes(read_base(spark, data_dir, "base_invoices_payments"))
-    enriched = inv.drop("plan_id", "country", "channel").join(
-        prepare.enrich_invoices(inv, conformed).select(
-            "invoice_id", F.col("customer_plan_id").alias("plan_id"),
-            F.col("customer_country").alias("country"), F.col("customer_channel").alias("channel")),
-        "invoice_id", "left")
+    # An invoice keeps the plan it was billed on; only where it was sold comes from the customer.
+    enriched = inv.drop("country", "channel").join(conformed.select("customer_id", "country", "channel"), "customer_id", "left")
     out = {
         "base_customers": conformed,
         "base_users": read_base(spark, data_dir, "base_users"),

@@ -1,5 +1,8 @@
 """The bronze store: one Parquet folder per event log under a root folder.
 
+A store may continue logs that lie elsewhere: those are read in place, and the store's own
+folders hold only what was loaded since.
+
 Logs are insert-only.  An append first stages the new rows in the run's own
 folder, then copies them into the log; a crash between the two leaves the
 log without them and a rerun (which skips ids already stored) completes the
@@ -13,8 +16,6 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from subledger.sources.schemas import LOGS, REQUIRED, log_columns, log_schema
 from subledger.sources.tables import read_log
@@ -24,19 +25,26 @@ def log_path(root: str, log: str) -> str:
     return os.path.join(root, f"{log}_events")
 
 
+def _origin_path(root: str, log: str) -> str:
+    return os.path.join(root, "_origins", log)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
 def read_store_log(spark: SparkSession, root: str, log: str) -> DataFrame:
-    """Scan one log of the store in its declared schema."""
-    s = log_schema(log)
-    return spark.read.schema(s).parquet(log_path(root, log)).select(
-        [F.col(f.name).cast(f.dataType) for f in s.fields])
+    """Scan one log of the store in its declared schema, with the log it continues, if any."""
+    own = spark.read.schema(log_schema(log)).parquet(log_path(root, log))
+    if not _exists(spark, _origin_path(root, log)):
+        return own
+    return read_log(spark, spark.read.parquet(_origin_path(root, log)).first()["data_dir"], log).unionByName(own)
 
 
 def bootstrap_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +74,13 @@ def store_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_store(spark: SparkSession, data_dir: str, root: str, logs: tuple[str, ...] = LOGS) -> str:
-    """Make a writable store at ``root`` holding the given logs stored under ``data_dir``."""
+    """Make a writable store at ``root`` that continues the given logs stored under ``data_dir``.
+
+    Nothing is copied: the stored logs are read in place and never written.
+    """
     for log in logs:
-        read_log(spark, data_dir, log).write.mode("errorifexists").parquet(log_path(root, log))
+        spark.createDataFrame([], log_schema(log)).write.mode("errorifexists").parquet(log_path(root, log))
+        spark.createDataFrame([(data_dir,)], "data_dir string").coalesce(1).write.parquet(_origin_path(root, log))
     return root
 
 
@@ -80,4 +92,4 @@ def append_staged(spark: SparkSession, root: str, log: str, staged_path: str) ->
 
 def stored_ids(spark: SparkSession, root: str, log: str) -> DataFrame:
     """event_id column of a stored log (the scan reads only that column)."""
-    return spark.read.parquet(log_path(root, log)).select(F.col("event_id").cast(T.StringType()))
+    return read_store_log(spark, root, log).select("event_id")
