@@ -29,7 +29,7 @@ def _origin_path(root: str, log: str) -> str:
     return os.path.join(root, "_origins", log)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
         return True
@@ -42,7 +42,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_store_log(spark: SparkSession, root: str, log: str) -> DataFrame:
     """Scan one log of the store in its declared schema, with the log it continues, if any."""
     own = spark.read.schema(log_schema(log)).parquet(log_path(root, log))
-    if not _exists(spark, _origin_path(root, log)):
+    if not table_exists(spark, _origin_path(root, log)):
         return own
     return read_log(spark, spark.read.parquet(_origin_path(root, log)).first()["data_dir"], log).unionByName(own)
 
@@ -55,7 +55,7 @@ def bootstrap_bronze(spark: SparkSession, root: str) -> DataFrame:
     """
     for log in LOGS:
         path = log_path(root, log)
-        if not _exists(spark, path):
+        if not table_exists(spark, path):
             spark.createDataFrame([], log_schema(log)).write.mode("errorifexists").parquet(path)
     return store_catalog(spark, root)
 

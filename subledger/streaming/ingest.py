@@ -1,11 +1,10 @@
 """Continuous ingestion of landed events into the bronze store.
 
-The landing folder is read as a file stream with the declared loose schema;
-each file holds whole load batches, so a batch is never split across
-triggers.  Every trigger runs the batch loader (validate whole batches,
-first arrival wins, skip stored ids) and appends a per-trigger report.
-The stored log is the deduplication state, so a replayed trigger after a
-crash inserts nothing twice, and the checkpoint records consumed files.
+The landing folder is read as a file stream.  Files may hold parts of load batches and
+come in any order, so a trigger only sets its rows aside.  Once the sender's batches are complete,
+``release_landed`` loads everything set aside at once, by the rules of the batch loader (whole batches,
+in arrival order, first arrival wins, stored ids skipped).  The stored log is therefore the same for any
+trigger size and any number of restarts.  A trigger that runs again after a crash replaces its own rows.
 """
 
 from __future__ import annotations
@@ -17,33 +16,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subledger.plans.loading import DEFAULT_LOAD_TIME, load_landing
+from subledger.sources.bronze import table_exists
 from subledger.sources.schemas import landing_schema
 
 
-def start_landing_stream(spark: SparkSession, landing_path: str, root: str, log: str, checkpoint: str,
-                         work_dir: str, load_time=DEFAULT_LOAD_TIME, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start the ingestion stream for one log; ``landing_path`` is a folder or glob of Parquet files."""
+def _landed_path(work_dir: str, log: str) -> str:
+    return os.path.join(work_dir, f"landed_{log}")
+
+
+def start_landing_stream(spark: SparkSession, landing_path: str, log: str, checkpoint: str, work_dir: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start setting aside what lands for one log; ``landing_path`` is a folder or glob of Parquet files."""
     reader = spark.readStream.schema(landing_schema(log))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(landing_path)
-    reports = os.path.join(work_dir, f"trigger_reports_{log}")
 
     def per_trigger(batch: DataFrame, batch_id: int) -> None:
-        run_dir = os.path.join(work_dir, f"trigger={batch_id}")
-        report = load_landing(spark, root, log, batch, run_dir, load_time)
-        report.select(F.lit(batch_id).alias("trigger"), "*").write.mode("append").parquet(reports)
+        batch.write.mode("overwrite").parquet(os.path.join(_landed_path(work_dir, log), f"trigger={batch_id}"))
 
-    writer = source.writeStream.foreachBatch(per_trigger).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(landing_path).writeStream.foreachBatch(per_trigger).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.queryName(f"ingest_{log}").start()
 
 
+def release_landed(spark: SparkSession, root: str, log: str, work_dir: str, load_time=DEFAULT_LOAD_TIME) -> None:
+    """Load all rows set aside since the last release; call it when their load batches are complete.
+
+    Appends to ``trigger_reports_<log>`` one row per trigger and load batch: rows landed, whether the
+    batch was accepted, and rows inserted.
+    """
+    landed, reports = _landed_path(work_dir, log), os.path.join(work_dir, f"trigger_reports_{log}")
+    if not table_exists(spark, landed):
+        return
+    rows = spark.read.parquet(landed)
+    if table_exists(spark, reports):
+        rows = rows.where(F.col("trigger") > spark.read.parquet(reports).agg(F.max("trigger")).first()[0])
+    last = rows.agg(F.max("trigger")).first()[0]
+    if last is None:
+        return
+    run_dir = os.path.join(work_dir, f"release_{log}", f"to-{last}")
+    decided = load_landing(spark, root, log, rows.drop("trigger"), run_dir, load_time).select("load_batch", "accepted")
+    new = spark.read.parquet(os.path.join(run_dir, f"staged_{log}")).select("arrival_seq", F.lit(1).alias("new"))
+    (rows.select("trigger", "load_batch", "arrival_seq").join(new, "arrival_seq", "left")
+     .groupBy("trigger", "load_batch").agg(F.count(F.lit(1)).alias("rows_landed"), F.count("new").alias("rows_inserted"))
+     .join(decided, "load_batch").select("trigger", "load_batch", "rows_landed", "accepted", "rows_inserted")
+     .write.mode("append").parquet(reports))
+
+
 def run_landing_stream(spark: SparkSession, landing_path: str, root: str, log: str, checkpoint: str,
-                       work_dir: str, load_time=DEFAULT_LOAD_TIME,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Consume everything landed so far, then stop (restartable from the checkpoint)."""
-    q = start_landing_stream(spark, landing_path, root, log, checkpoint, work_dir, load_time,
-                             max_files_per_trigger, available_now=True)
-    q.awaitTermination()
+                       work_dir: str, load_time=DEFAULT_LOAD_TIME, max_files_per_trigger: int | None = None,
+                       batches_complete: bool = True) -> None:
+    """Consume everything landed so far, then stop (restartable from the checkpoint).
+
+    With ``batches_complete`` the sender has finished its batches, and they are loaded; without, their
+    rows wait for a later run.
+    """
+    start_landing_stream(spark, landing_path, log, checkpoint, work_dir, max_files_per_trigger).awaitTermination()
+    if batches_complete:
+        release_landed(spark, root, log, work_dir, load_time)

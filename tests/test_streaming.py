@@ -2,7 +2,6 @@
 
 import os
 
-import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -17,25 +16,19 @@ from tests.compare import normalized
 
 
 def _split_landing(src: str, dest: str, parts: int) -> list[str]:
-    """Write the landing rows as several files of whole load batches, in arrival order."""
+    """Write the landing rows as several files that cut through load batches, the latest arrivals first."""
     t = pq.read_table(src)
-    t = t.take(pc.sort_indices(t, [("arrival_seq", "ascending")]))
-    batches = list(dict.fromkeys(t.column("load_batch").to_pylist()))
-    parts = min(parts, len(batches))
-    groups = [batches[i * len(batches) // parts:(i + 1) * len(batches) // parts] for i in range(parts)]
-    parts_t = [t.filter(pc.is_in(t.column("load_batch"), pa.array(g, t.schema.field("load_batch").type)))
-               for g in groups]
-    order = sorted(range(parts), key=lambda i: pc.min(parts_t[i].column("arrival_seq")).as_py())
+    t = t.take(pc.sort_indices(t, [("arrival_seq", "descending")]))
     paths = []
-    for k, i in enumerate(order):
-        p = os.path.join(dest, f"part-{k:03d}.parquet")
-        pq.write_table(parts_t[i], p)
-        paths.append(p)
+    for i in range(parts):
+        start, end = i * t.num_rows // parts, (i + 1) * t.num_rows // parts
+        paths.append(os.path.join(dest, f"part-{i:03d}.parquet"))
+        pq.write_table(t.slice(start, end - start), paths[-1])
     return paths
 
 
 @pytest.mark.parametrize("log", ["billing", "payment", "product"])
-def test_stream_with_restart_equals_batch_load(spark, sf001, scratch, log):
+def test_stream_of_split_batches_with_restart_equals_batch_load(spark, sf001, scratch, log):
     staging_dir = os.path.join(scratch, "all")
     os.makedirs(staging_dir)
     files = _split_landing(os.path.join(sf001, f"{log}_landing.parquet"), staging_dir, 4)
@@ -46,8 +39,10 @@ def test_stream_with_restart_equals_batch_load(spark, sf001, scratch, log):
 
     root = os.path.join(scratch, "stream_store")
     bronze.seed_store(spark, sf001, root, (log,))
+    stored = bronze.read_store_log(spark, root, log).count()
     ck, work = os.path.join(scratch, "ck"), os.path.join(scratch, "work")
-    run_landing_stream(spark, landing_dir, root, log, ck, work, max_files_per_trigger=1)
+    run_landing_stream(spark, landing_dir, root, log, ck, work, max_files_per_trigger=1, batches_complete=False)
+    assert bronze.read_store_log(spark, root, log).count() == stored
     for p in files[2:]:
         os.link(p, os.path.join(landing_dir, os.path.basename(p)))
     run_landing_stream(spark, landing_dir, root, log, ck, work, max_files_per_trigger=1)
@@ -57,12 +52,12 @@ def test_stream_with_restart_equals_batch_load(spark, sf001, scratch, log):
     bronze.seed_store(spark, sf001, batch_root, (log,))
     loading.load_landing(spark, batch_root, log, read_landing(spark, sf001, log), os.path.join(scratch, "b"))
 
-    streamed = bronze.read_store_log(spark, root, log)
-    batch = bronze.read_store_log(spark, batch_root, log)
-    assert streamed.count() == batch.count()
-    assert normalized(streamed.collect()) == normalized(batch.collect())
-    reports = spark.read.parquet(os.path.join(work, f"trigger_reports_{log}"))
-    assert reports.select("trigger").distinct().count() == len(files)
+    streamed = bronze.read_store_log(spark, root, log).collect()
+    assert normalized(streamed) == normalized(bronze.read_store_log(spark, batch_root, log).collect())
+    reports = spark.read.parquet(os.path.join(work, f"trigger_reports_{log}")).toPandas()
+    assert reports["trigger"].nunique() == len(files)
+    assert reports["rows_inserted"].sum() == len(streamed) - stored > 0
+    assert reports["rows_landed"].sum() == pq.read_metadata(os.path.join(sf001, f"{log}_landing.parquet")).num_rows
 
 
 def _split_log(src: str, dest: str, parts: int) -> list[str]:
