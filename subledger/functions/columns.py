@@ -82,6 +82,12 @@ def is_json_object(text) -> Column:
     return F.coalesce(F.startswith(t, F.lit("{")) & (F.size(read) == 2) & (F.get(read, F.lit(1)) == mark), F.lit(False))
 
 
+def payload_flag(name: str, payload="raw_payload") -> Column:
+    """True when a payload's top-level field ``name`` is the number 1; false for text, other values and unreadable payloads."""
+    value = F.from_json(_c(payload), f"{name} double", {"allowSingleQuotes": "false"})[name]
+    return F.coalesce(is_json_object(payload) & (value == 1), F.lit(False))
+
+
 def payload_reason(payload="raw_payload") -> Column:
     """Failure reason from a payload's top-level ``failure_reason`` field.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subledger.functions import div_or_null, utc_month
-from subledger.operators.marts import ATTEMPTED, SUCCEEDED, invoice_payment_facts
+from subledger.functions import div_or_null, payload_flag, utc_month
+from subledger.operators.marts import ATTEMPTED, FAILED, INVOICE_CREATED, SUCCEEDED, invoice_payment_facts
 from subledger.operators.measures import first_invoice_rows
 from subledger.operators.prepare import PLAN_PRICE_USD
 
@@ -227,3 +227,31 @@ def reconcile_invoices(invoices: DataFrame, billing: DataFrame, payments: DataFr
     }
     found = F.array_compact(F.array(*[F.when(holds, F.lit(issue)) for issue, holds in issues.items()]))
     return base.join(seen, "invoice_id", "full").select("invoice_id", F.explode(found).alias("issue"), "amount_usd")
+
+
+def revenue_leakage_monthly(billing: DataFrame, payments: DataFrame) -> DataFrame:
+    """Where billed revenue ends up, per invoice month and plan: paid at once, after retries, lost, open or returned.
+
+    Every invoice counts once, by its earliest invoice_created row, so events sent again change
+    nothing.  ``returned_usd`` is the part of the paid amounts that the invoice's payload marks as refunded or charged back.
+    """
+    created = billing.where((F.col("event_name") == INVOICE_CREATED) & F.col("customer_id").isNotNull()
+                            & F.col("invoice_id").isNotNull())
+    # Payloads are read before the shuffle and never travel.
+    first = F.min(F.struct("event_ts", "event_id", F.upper("plan_id").alias("plan_id"),
+                           F.coalesce("amount_usd", F.lit(0)).cast(T.DecimalType(12, 2)).alias("amount_usd"),
+                           (payload_flag("refund_flag") | payload_flag("chargeback_flag")).alias("returned")))
+    invoices = created.groupBy("invoice_id").agg(first.alias("r")).select("invoice_id", "r.*")
+    name = F.col("event_name")
+    outcomes = payments.where(name.isin(SUCCEEDED, FAILED)).groupBy("invoice_id").agg(
+        F.max(name == SUCCEEDED).alias("paid"), F.min(F.when(name == SUCCEEDED, F.col("attempt_number"))).alias("attempt"))
+    fate = (F.when(F.col("paid").isNull(), "open").when(~F.col("paid"), "lost")
+            .when(F.col("attempt") > 1, "retried").otherwise("first_try"))
+    rows = invoices.join(outcomes, "invoice_id", "left").withColumn("fate", fate)
+
+    def usd(condition, column: str):
+        return F.sum(F.when(condition, F.col("amount_usd")).otherwise(0)).cast(T.DecimalType(22, 2)).alias(column)
+
+    return rows.groupBy(utc_month("event_ts").alias("month"), "plan_id").agg(
+        usd(F.lit(True), "billed_usd"), *[usd(F.col("fate") == f, f"{f}_usd") for f in ("first_try", "retried", "lost", "open")],
+        usd(F.col("fate").isin("first_try", "retried") & F.col("returned"), "returned_usd"))

@@ -15,10 +15,13 @@ def rerun_duplicates(log_df: DataFrame, log: str) -> DataFrame:
     """Groups of rows equal in every column but event_id and ingested_ts (NULL equals NULL).
 
     The group keeps the copy with the least ingested_ts, ties by least
-    event_id.  One partial aggregation over the content columns.
+    event_id.  A hash of the content finds candidates first, so only rows with a
+    possible copy are compared whole.
     """
     content = [c for c in log_df.columns if c not in ("event_id", "ingested_ts")]
-    agg = log_df.groupBy(*content).agg(
+    mark = F.xxhash64(*content)
+    repeated = log_df.groupBy(mark.alias("mark")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("mark")
+    agg = log_df.withColumn("mark", mark).join(repeated, "mark", "left_semi").groupBy(*content).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("ingested_ts", "event_id")).alias("first"),
         F.min("ingested_ts").alias("first_ingested_ts"),

@@ -160,6 +160,10 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- profiles -----------------------------------------------------------------
 
+def revenue_leakage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.revenue_leakage_monthly(read_log(spark, data_dir, "billing"), read_log(spark, data_dir, "payment"))
+
+
 def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.revenue_change_drivers(read_log(spark, data_dir, "billing"))
 
@@ -467,6 +471,16 @@ def streaming_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_engagement(spark, out)
 
 
+def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for customers with a failed payment and a cancel intent in one month, from both logs read as streams."""
+    from subledger.streaming.marts import glob_for, read_churn_alerts, start_churn_alerts
+    run = shared_dir(spark, "stream-alerts")
+    out = os.path.join(run, "alerts")
+    start_churn_alerts(spark, glob_for(table_path(data_dir, "payment_events")), glob_for(table_path(data_dir, "product_events")),
+                       out, os.path.join(run, "checkpoint")).awaitTermination()
+    return read_churn_alerts(spark, out)
+
+
 def invoice_schedule_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice schedule with calendar-month steps: one invoice per month, none skipped."""
     return prepare.invoice_schedule(read_base(spark, data_dir, "base_subscriptions"),

@@ -11,7 +11,8 @@ from subledger.plans import loading
 from subledger.sources import bronze
 from subledger.sources.tables import read_landing, read_log
 from subledger.streaming.ingest import run_landing_stream
-from subledger.streaming.marts import read_engagement, start_engagement, start_payment_reliability
+from subledger.streaming.marts import (
+    read_churn_alerts, read_engagement, start_churn_alerts, start_engagement, start_payment_reliability)
 from tests.compare import normalized
 
 
@@ -97,3 +98,45 @@ def test_streaming_mart_with_restart_equals_batch_mart(spark, sf001, scratch, wh
     got = read_engagement(spark, out) if which == "engagement" else spark.read.parquet(out)
     assert got.columns == expected.columns
     assert normalized(got.collect()) == normalized(expected.collect())
+
+
+def test_engagement_survives_a_trigger_that_broke_off_while_writing(spark, sf001, scratch):
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    os.makedirs(src)
+    _split_log(os.path.join(sf001, "product_events.parquet"), src, 3)
+    start_engagement(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+    # The last trigger's commit is taken back and its output made incomplete, as after a crash.
+    last = max(int(n) for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(ck, "commits", name)):
+            os.remove(os.path.join(ck, "commits", name))
+    half = spark.read.parquet(os.path.join(out, f"trigger={last}")).limit(3).toPandas()
+    spark.createDataFrame(half, "month date, customer_id string, sessions long, feature_actions long, has_cancel_intent int") \
+        .write.mode("overwrite").parquet(os.path.join(out, f"trigger={last}"))
+    start_engagement(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+    expected = marts.mart_engagement(staging.stg_product_events(read_log(spark, sf001, "product")))
+    assert normalized(read_engagement(spark, out).collect()) == normalized(expected.collect())
+
+
+def test_churn_alerts_are_written_once_whatever_the_triggers(spark, sf001, scratch):
+    folders = {}
+    for log in ("payment", "product"):
+        folders[log] = os.path.join(scratch, log)
+        os.makedirs(folders[log])
+        _split_log(os.path.join(sf001, f"{log}_events.parquet"), folders[log], 3 if log == "payment" else 4)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for _ in range(2):
+        start_churn_alerts(spark, folders["payment"], folders["product"], out, ck, max_files_per_trigger=1).awaitTermination()
+
+    first = {}
+    for log, name in (("payment", "payment_failed"), ("product", "cancel_intent")):
+        for r in pq.read_table(os.path.join(sf001, f"{log}_events.parquet")).to_pylist():
+            if r["event_name"] == name:
+                key = (r["event_ts"].date().replace(day=1), r["customer_id"], name)
+                first[key] = min(first.get(key, r["ingested_ts"]), r["ingested_ts"])
+    expected = [(m, c, t, first[m, c, "cancel_intent"], max(t, first[m, c, "cancel_intent"]))
+                for (m, c, name), t in first.items() if name == "payment_failed" and (m, c, "cancel_intent") in first]
+    rows = read_churn_alerts(spark, out).selectExpr(
+        "month", "customer_id", "unix_micros(failure_seen_ts)", "unix_micros(cancel_seen_ts)", "unix_micros(alert_ts)").collect()
+    micros = lambda t: round(t.timestamp() * 1_000_000)
+    assert expected and sorted(map(tuple, rows)) == sorted((m, c, micros(a), micros(b), micros(x)) for m, c, a, b, x in expected)
