@@ -255,17 +255,25 @@ def fit_copula(spark: SparkSession, data_dir: str) -> DataFrame:
     return copula.fit_correlation(frame)
 
 
+def _customer_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers as the synthesizer learns from them, written once because every column is counted."""
+    path = os.path.join(shared_dir(spark, "copula"), "frame")
+    copula.copula_frame(read_base(spark, data_dir, "base_customers"), AS_OF).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def sample_copula(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on the customers and draw as many look-alike rows as there are customers."""
-    frame = copula.copula_frame(read_base(spark, data_dir, "base_customers"), AS_OF)
-    run = shared_dir(spark, "copula")
-    frame.write.parquet(os.path.join(run, "frame"))
-    frame = spark.read.parquet(os.path.join(run, "frame"))
-    marg = copula.fit_marginals(frame, copula.COPULA_COLUMNS)
-    corr = copula.fit_correlation(frame)
-    n = frame.count()
-    return copula.sample_copula(spark, marg, corr, n, 42, prepare.history_start(AS_OF),
-                                copula.plan_shares(frame))
+    """Learn from the customers and draw as many whole look-alike ones."""
+    frame = _customer_frame(spark, data_dir)
+    return copula.sample_customers(spark, copula.fit_customers(frame), frame.count(), prepare.history_start(AS_OF))
+
+
+def lookalike_billing_history(spark: SparkSession, data_dir: str, n: int = 25_000, as_of: dt.date = AS_OF, seed: int = 42) -> DataFrame:
+    """Draw ``n`` look-alike customers with invoices and payment outcomes, to share in place of real ones."""
+    customers = copula.sample_customers(spark, copula.fit_customers(_customer_frame(spark, data_dir)), n,
+                                        prepare.history_start(as_of), seed, "CUST-")
+    outcomes = prepare.conform_invoice_outcomes(read_base(spark, data_dir, "base_invoices_payments"))
+    return copula.lookalike_billing(customers, outcomes, as_of, seed=seed)
 
 
 def prepare_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:

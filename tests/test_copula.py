@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from subledger.operators import copula, prepare
+from subledger.plans import jobs
 from subledger.sources.tables import read_base
 from pyspark.sql import functions as F
 
@@ -61,28 +62,53 @@ def test_marginal_grid_rank_condition(spark, sf001):
         assert (col <= r.value).sum() >= r.level * n - 0.001 * n - 1e-9
 
 
-def test_sample_reproduces_dependence_and_ranges(spark, sf001):
-    cust = read_base(spark, sf001, "base_customers")
-    frame = copula.copula_frame(cust, AS_OF)
-    marg = copula.fit_marginals(frame, copula.COPULA_COLUMNS)
-    corr = copula.fit_correlation(frame)
+def test_drawn_customers_are_like_the_learned_ones(spark, data_root):
+    frame = copula.copula_frame(read_base(spark, os.path.join(data_root, "sf0.1"), "base_customers"), AS_OF).cache()
     start = prepare.history_start(AS_OF)
-    plans = copula.plan_shares(frame)
-    s1 = copula.sample_copula(spark, marg, corr, 20000, 3, start, plans)
-    s2 = copula.sample_copula(spark, marg, corr, 20000, 3, start, plans).repartition(5)
-    assert sorted(s1.collect()) == sorted(s2.collect())
-    pdf = s1.toPandas()
-    src = frame.toPandas()
+    model = copula.fit_customers(frame)
+    drawn = copula.sample_customers(spark, model, 20000, start, 3)
+    again = copula.sample_customers(spark, model, 20000, start, 3).repartition(5)
+    pdf, src = drawn.toPandas(), frame.toPandas()
+    assert pdf.equals(again.toPandas().sort_values("customer_id", ignore_index=True))
+    assert pdf["signup_date"].between(start, AS_OF).all()
     for c in ("team_size", "engagement_score", "churn_propensity"):
         assert pdf[c].min() >= src[c].min() and pdf[c].max() <= src[c].max()
         assert abs(pdf[c].median() - src[c].median()) <= 0.1 * (src[c].max() - src[c].min())
-    assert pdf["signup_date"].between(start, AS_OF).all()
-    drawn = pdf["plan_id"].value_counts(normalize=True)
-    for plan, share in plans:
-        assert abs(drawn.get(plan, 0.0) - share) < 0.02
-    fitted = {(r.column_a, r.column_b): r.correlation for r in corr.collect()}
-    resampled = {(r.column_a, r.column_b): r.correlation
-                 for r in copula.fit_correlation(
-                     s1.withColumn("signup_days", F.datediff("signup_date", F.lit(start)))).collect()}
-    assert resampled[("engagement_score", "churn_propensity")] == pytest.approx(
-        fitted[("engagement_score", "churn_propensity")], abs=0.1)
+    for c in copula.CATEGORIES:
+        want, got = (x[c].fillna("none").value_counts(normalize=True) for x in (src, pdf))
+        assert got.sub(want, fill_value=0).abs().max() < 0.02, c
+    for x in (src, pdf):
+        x["price"] = x["plan_id"].map({p: float(v) for p, v in prepare.PLAN_PRICE_USD.items()})
+    numbers = ["team_size", "engagement_score", "churn_propensity", "price"]
+    want, got = (x[numbers].astype(float).rank().corr() for x in (src, pdf))
+    assert (got - want).abs().max().max() < 0.12
+
+
+def test_a_category_that_goes_with_a_number_still_does_when_drawn(spark):
+    # Made-up customers: those reached by "paid" churn far more, and nothing else differs.
+    rows = [(f"C{i}", "US", "paid" if i % 4 == 0 else None, "2025-05-01", "PRO", 5, "x", "web", i % 101,
+             0.6 + i % 7 / 100 if i % 4 == 0 else 0.1 + i % 7 / 100) for i in range(2000)]
+    cust = spark.createDataFrame(rows, "customer_id string, country string, channel string, signup_date string, plan_id string, "
+                                       "team_size int, industry string, device_preference string, engagement_score int, churn_propensity double")
+    model = copula.fit_customers(copula.copula_frame(cust, AS_OF))
+    pdf = copula.sample_customers(spark, model, 4000, prepare.history_start(AS_OF)).toPandas()
+    paid = pdf["channel"] == "paid"
+    assert abs(paid.mean() - 0.25) < 0.03
+    # Ranks of few values hide part of a link: more than half of the learned difference of 0.5 remains.
+    assert pdf["churn_propensity"][paid].mean() > pdf["churn_propensity"][~paid].mean() + 0.25
+
+
+def test_lookalike_billing_history_has_the_learned_outcomes(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    pdf = jobs.lookalike_billing_history(spark, folder, n=5000).toPandas()
+    src = prepare.conform_invoice_outcomes(read_base(spark, folder, "base_invoices_payments")).toPandas()
+    assert pdf["invoice_id"].is_unique and pdf["customer_id"].nunique() == 5000
+    assert pdf["customer_id"].min() == "CUST-000001" and pdf["customer_id"].max() == "CUST-005000"
+    assert (pdf["amount_usd"].astype(str) == pdf["plan_id"].map(prepare.PLAN_PRICE_USD)).all()
+    failed = pdf["final_status"] == "failed"
+    assert (pdf["failure_reason"].notna() == failed).all() and (pdf.loc[failed, ["refund_flag", "chargeback_flag"]] == 0).all().all()
+    share = lambda x: x["final_status"].eq("failed").groupby(x["plan_id"].str.upper()).mean()
+    assert (share(pdf) - share(src)).abs().max() < 0.03
+    reasons = lambda x: x.loc[x["final_status"] == "failed", "failure_reason"].value_counts(normalize=True)
+    assert reasons(pdf).sub(reasons(src), fill_value=0).abs().max() < 0.03
+    assert (pdf.groupby("final_status")["attempts"].mean() - src.groupby("final_status")["attempts"].mean()).abs().max() < 0.3
