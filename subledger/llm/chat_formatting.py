@@ -59,9 +59,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         if len(jumps) > 62:
             raise ValueError("messages answer each other in a circle")
         last = jumps[-1]
-        jumps.append(staged(_up(last, last, "up", "left").select(
-            *KEY, F.col("r_up").alias("up"), (F.col("total") + F.coalesce("r_total", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("r_depth", F.lit(0))).alias("depth")), "chat-replies"))
+        # Messages that have reached their root wait; only the rest of the longer branches goes on.
+        further = _up(last.where("up is not null"), last, "up", "inner").select(
+            *KEY, F.col("r_up").alias("up"), (F.col("total") + F.col("r_total")).alias("total"),
+            (F.col("depth") + F.col("r_depth")).alias("depth"))
+        jumps.append(staged(further.union(last.where("up is null")), "chat-replies"))
     whole = jumps.pop()
     answered = first.where("up is not null").select(F.col("conv_id").alias("a_conv"), F.col("up").alias("a_message")).distinct()
     leaves = whole.join(answered, F.col("conv_id").eqNullSafe(F.col("a_conv")) & (F.col("message") == F.col("a_message")), "left_anti")
@@ -69,7 +71,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches) \
         .select("conv_id", F.col("message").alias("leaf"), "message")
     for jump in reversed(jumps):
-        path = _up(path, jump.select(*KEY, "up"), "message", "left").select(
+        path = _up(path, jump.where("up is not null").select(*KEY, "up"), "message", "left").select(
             "conv_id", "leaf", F.explode(F.array_compact(F.array("message", "r_up"))).alias("message"))
     return _up(path, whole.select(*KEY, "depth"), "message", "inner").select("conv_id", "leaf", "message", F.col("r_depth").alias("depth"))
 
