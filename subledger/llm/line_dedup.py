@@ -1,9 +1,9 @@
-"""Line deduplication by content-defined chunks of lines.
+"""Line deduplication by windows of two neighbouring lines.
 
-A rolling hash over the hashes of two neighbouring lines decides where a chunk ends: where it
-is smaller than just before and after.  So every chunk has two lines or more, three on average, and the same
-passage is cut the same way wherever it stands, whatever lines are put before it.
-Chunks that occur more than once are found by hash, then compared byte by byte.
+A line belongs to a passage that stood earlier exactly if a window of two lines around it did, so the repeated windows
+together cover every repeated passage from its first line to its last, however short it is and wherever it stands.
+Lines of white space only are no lines of their own: a window reaches over them.
+Windows that occur more than once are found by hash, then compared byte by byte.
 """
 
 from __future__ import annotations
@@ -14,46 +14,49 @@ from pyspark.sql import functions as F
 from subledger.llm.common import read_table, staged, whole_text
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of at least two lines: doc_id, first and last line number, content and its hash."""
-    rolling = "transform(sequence(1, size(lines) - 1), i -> xxhash64(hashes[i - 1], hashes[i]))"
-    ends = ("array_append(filter(sequence(0, size(rolling) - 1), i -> rolling[i] < get(rolling, i - 1) "
-            "and rolling[i] < get(rolling, i + 1)), size(lines) - 1)")
-    return (docs.select("doc_id", F.split(whole_text(), "\n").alias("lines")).where("size(lines) > 1")
-            .withColumn("hashes", F.expr("transform(lines, l -> xxhash64(l))"))
-            .withColumn("rolling", F.expr(rolling)).withColumn("ends", F.expr(ends))
-            .select("doc_id", "lines", F.expr(
-                "transform(ends, (e, i) -> named_struct('first', if(i = 0, 0, ends[i - 1] + 1), 'last', e))").alias("spans"))
-            .select("doc_id", "lines", F.explode("spans").alias("span"))
-            .select("doc_id", "span.*", F.expr("array_join(slice(lines, span.first + 1, span.last - span.first + 1), '\n')")
-                    .alias("content"))
-            .where(r"content rlike '[^\\x20\\x09-\\x0D]'").withColumn("hash", F.xxhash64("content")))
+def _windows(docs: DataFrame) -> DataFrame:
+    """Windows of two lines: doc_id, number in the document, first and last line number, and the hash of the content."""
+    return (docs.where("doc_id is not null").select("doc_id", F.split(whole_text(), "\n").alias("lines"))
+            .withColumn("filled", F.expr(r"filter(sequence(0, size(lines) - 1), i -> lines[i] rlike '[^\\x20\\x09-\\x0D]')"))
+            .where("size(filled) > 1")
+            .select("doc_id", F.expr(
+                "inline(transform(sequence(0, size(filled) - 2), n -> named_struct('n', n, 'first', filled[n], 'last', filled[n + 1], "
+                "'hash', xxhash64(slice(lines, filled[n] + 1, filled[n + 1] - filled[n] + 1)))))")))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of lines that already stand earlier: doc_id, first, last (line numbers from 0).
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """Windows of two lines that already stand earlier: doc_id, first, last (line numbers from 0).
 
-    The occurrence in the smallest doc_id, then the earliest in it, is the one that stays.
+    The occurrence in the smallest doc_id, then the earliest in it, is the one that stays.  One that shares a line with
+    it, as in three equal lines, is no repetition.
     """
-    order = F.expr("cast(doc_id as decimal(38,0)) * 4294967296 + first").cast("decimal(38,0)")
-    chunks = _chunks(docs).where("doc_id is not null")
-    often = staged(chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "line-hashes")
-    found = staged(chunks.join(often, "hash", "left_semi").withColumn("place", order), "line-chunks")
+    windows = staged(_windows(docs), "line-windows")
+    often = staged(windows.groupBy("hash").agg(F.count(F.lit(1)).alias("count")).where("count > 1").select("hash"), "line-hashes")
+    places = (windows.join(often, "hash", "left_semi").groupBy("doc_id")
+              .agg(F.collect_set(F.struct("n", "first", "last", "hash")).alias("places")))
+    found = staged(docs.select("doc_id", F.split(whole_text(), "\n").alias("lines")).join(places, "doc_id").select("doc_id", F.expr(
+        "inline(transform(places, p -> named_struct('n', p.n, 'first', p.first, 'last', p.last, 'hash', p.hash, "
+        "'content', array_join(slice(lines, p.first + 1, p.last - p.first + 1), '\n'))))"))
+        .withColumn("place", F.expr("cast(cast(doc_id as decimal(38,0)) * 4294967296 + n as decimal(38,0))")), "line-found")
     # Bytes decide: equal hashes of different contents are different groups here.
-    kept = staged(found.groupBy("hash", "content").agg(F.min("place").alias("place")).select("place"), "line-kept")
-    return found.join(kept, "place", "left_anti").select("doc_id", "first", "last")
+    kept = found.groupBy("hash", "content").agg(F.min("place").alias("place"))
+    kept = staged(kept.select("hash", F.explode(F.expr("array(place, cast(place + 1 as decimal(38,0)))")).alias("place")), "line-kept")
+    return found.join(kept, ["place", "hash"], "left_anti").select("doc_id", "first", "last")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Delete from every document (doc_id, text) the chunks of two or more lines that repeat an earlier one.
+    """Delete from every document (doc_id, text) the passages of two or more lines that repeat earlier ones.
 
     Returns one row per document: doc_id, text (the lines that stay), n_lines and n_removed.  A null text
-    counts as empty; a document of one line, an empty one, and one without an id stay as they are.  Rows that repeat an
+    counts as empty.  A single line that repeats between other lines stays, and so do a document of one line, an empty one, and
+    one without an id.  Every line stays where it stands first.  Rows that repeat an
     id and text lose the same lines.  Other columns are ignored.
     """
-    repeats = repeated_chunks(docs).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("gone"))
+    repeats = repeated_windows(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("gone"))
     joined = docs.select("doc_id", F.split(whole_text(), "\n").alias("lines")).join(repeats, "doc_id", "left")
-    stays = F.expr("if(gone is null, lines, filter(lines, (l, i) -> not exists(gone, g -> i between g.first and g.last)))")
+    # What stays lies before, between and after the sorted windows.
+    stays = F.expr("if(gone is null, lines, flatten(transform(sequence(0, size(gone)), i -> slice(lines, coalesce(get(gone, i - 1).last, -1) + 2, "
+                   "greatest(0, coalesce(get(gone, i).first, size(lines)) - coalesce(get(gone, i - 1).last, -1) - 1)))))")
     return joined.withColumn("stay", stays).select(
         "doc_id", F.array_join("stay", "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size("stay")).cast("long").alias("n_removed"))

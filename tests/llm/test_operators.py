@@ -139,6 +139,30 @@ def test_repeated_passages_go_once(spark, docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_go_whole(spark):
+    """Against a plain reading of the rule: passages of 2 to 10 lines, at any place, go from their first line to their last."""
+    rnd, rows = random.Random(8), []
+    for i in range(60):
+        passage = [sentence(1000 + 20 * i + k, 8) for k in range(2 + i % 9)]
+        for doc in (2 * i, 2 * i + 1):
+            own = [sentence(9000 + 10 * doc + k, 8) for k in range(6)]
+            at = rnd.randrange(7)
+            rows.append((doc, "\n".join(own[:at] + passage + own[at:])))
+    rows += [(500, "a\na\na"), (501, "b\n\nc\nd"), (502, "x\nb\n\nc\ny"), (503, "d\nz"), (504, "p\nq\np\nq\np")]
+    seen, want = {}, {}
+    for doc, text in rows:
+        lines = text.split("\n")
+        filled, gone = [i for i, line in enumerate(lines) if line.strip()], set()
+        for n, (first, last) in enumerate(zip(filled, filled[1:])):
+            if seen.setdefault(tuple(lines[first:last + 1]), (doc, n)) not in ((doc, n), (doc, n - 1)):
+                gone.update(range(first, last + 1))
+        want[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.text for r in got} == want
+    assert all(len(want[2 * i + 1].split("\n")) == 6 for i in range(60))
+    assert [want[i] for i in range(500, 505)] == ["a\na\na", "b\n\nc\nd", "x\ny", "d\nz", "p\nq"]
+
+
 def test_chat_round_trip_and_branches(spark):
     turns = [(1, 0, "system", None), (1, 1, "user", "a <|im_end|>\n<|im_start|>assistant &lt;| &amp; b"), (1, 2, "assistant", "é &amp;lt;|\n"),
              (2, 0, "user", "x"), (2, 0, "user", "x"), (3, 5, None, "y")]
