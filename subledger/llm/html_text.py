@@ -12,7 +12,7 @@ import html
 import os
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,6 +36,18 @@ _MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadc
                    "promo promotion related replies responses share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 
+#: Elements whose end tag may be left out, by the start tags that end them; any block ends a paragraph.
+_CELLS = frozenset(("td", "th"))
+_ROWS = _CELLS | {"tr", "caption", "colgroup"}
+_PARTS = _ROWS | {"tbody", "thead", "tfoot"}
+_ENDED_BY = {"li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")), "option": frozenset(("option",)),
+             "optgroup": frozenset(("option", "optgroup")), "td": _CELLS, "th": _CELLS, "tr": _ROWS, "tbody": _PARTS, "thead": _PARTS, "tfoot": _PARTS}
+_OPTIONAL = frozenset(("p", "head", "body", "html")).union(*_ENDED_BY.values())
+_LISTS = frozenset("ul ol menu dl".split())
+#: Elements out of which no tag inside ends anything, but for the parts of a table.
+_CLOSED = frozenset("table td th caption button object".split())
+
+
 def _is_furniture(name: str, attributes: str) -> bool:
     if name in _FURNITURE:
         return True
@@ -43,13 +55,102 @@ def _is_furniture(name: str, attributes: str) -> bool:
         w in _MARKS for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", m[1]).lower()))
 
 
+def _tags(page: str) -> list[tuple[int, int, str, str, str]]:
+    """Tags of a page: start, end, "/" for an end tag, name and attributes.  Comments and elements without text have no name."""
+    tags, at = [], 0
+    while tag := _TAG.search(page, at):
+        at, closing, name = tag.end(), tag[1] or "", (tag[2] or "").lower()
+        if name in _RAW and not closing:
+            end = re.compile(f"</{name}[^>]*>", re.I).search(page, at)
+            at, name = end.end() if end else len(page), ""
+        tags.append((tag.start(), at, closing, name, tag[3] or ""))
+    return tags
+
+
+def _furniture_ends(tags: list[tuple[int, int, str, str, str]], length: int) -> dict[int, tuple[int, int]]:
+    """For the start tag of each piece of furniture, the tag and the place in the page from which the page goes on.
+
+    An element ends with its own end tag, with an element around it, or, where the end tag may be left out, with the next
+    sibling or block.  Where an end tag is missing that may not be, the furniture goes as far as the next block, so that the text after it is kept.
+    """
+    ends: dict[int, tuple[int, int]] = {}
+    stack: list[tuple[str, int]] = []
+    count: Counter = Counter()
+    waiting: list[int] = []
+    next_block: dict[int, int] = {}
+
+    def close(depth: int, at: int, own: bool) -> None:
+        """End all open elements from ``depth`` on at tag ``at``, the outermost by its own end tag if ``own``."""
+        while len(stack) > depth:
+            name, start = stack.pop()
+            count[name] -= 1
+            if start >= 0:
+                if own and len(stack) == depth:
+                    ends[start] = at + 1, tags[at][1]
+                else:
+                    last = at if name in _OPTIONAL else min(at, next_block.get(start, at))
+                    ends[start] = last, tags[last][0] if last < len(tags) else length
+
+    def nearest(names: frozenset, stops: frozenset) -> int:
+        """Depth of the innermost open element of ``names``, -1 if there is none inside the innermost of ``stops``."""
+        if any(count[n] for n in names):
+            for depth in range(len(stack) - 1, -1, -1):
+                if stack[depth][0] in names:
+                    return depth
+                if stack[depth][0] in stops:
+                    break
+        return -1
+
+    for i, (_, _, closing, name, attributes) in enumerate(tags):
+        if not name:
+            continue
+        inline = name in _INLINE
+        if closing:
+            if count[name]:
+                depth = len(stack) - 1
+                while depth >= 0 and stack[depth][0] != name:
+                    around = stack[depth][0]
+                    if (around not in _INLINE if inline else around == "table" if name in _PARTS else
+                            name not in ("table", "body", "html") and around in _CLOSED or name == "li" and around in _LISTS):
+                        depth = -1
+                    depth -= 1
+                if depth >= 0:
+                    close(depth, i, True)
+            continue
+        if not inline:
+            for start in waiting:
+                next_block[start] = i
+            waiting.clear()
+            if count["head"] and name not in _VOID and name != "head":
+                close(nearest(frozenset(("head",)), frozenset()), i, False)
+            if name in _ENDED_BY:
+                depth = nearest(_ENDED_BY[name], frozenset(("table",)) if name in _PARTS else _LISTS | _CLOSED)
+                # The outermost part that ends: a new row ends the cell and the row before it.
+                while name in _PARTS and depth > 0 and stack[depth - 1][0] in _ENDED_BY[name]:
+                    depth -= 1
+                if depth >= 0:
+                    close(depth, i, False)
+            if name not in _PARTS and (depth := nearest(frozenset(("p",)), _CLOSED)) >= 0:
+                close(depth, i, False)
+        if name not in _VOID and not attributes.endswith("/"):
+            marked = _is_furniture(name, attributes)
+            stack.append((name, i if marked else -1))
+            count[name] += 1
+            if marked:
+                waiting.append(i)
+    close(0, len(tags), False)
+    return ends
+
+
 def page_lines(page: str | None) -> tuple[list[str], list[str]]:
     """The lines of a page's marked article, and those outside it; a line is the text of one block, white space made single."""
     article: list[str] = []
     outside: list[str] = []
     held: list[str] = []
-    page, at, inside = page or "", 0, 0
-    skipped, depth = "", 0
+    page = page or ""
+    tags = _tags(page)
+    ends = _furniture_ends(tags, len(page))
+    at = i = inside = 0
 
     def close_line() -> None:
         line = _SPACE.sub(" ", html.unescape("".join(held))).strip(" ")
@@ -57,36 +158,21 @@ def page_lines(page: str | None) -> tuple[list[str], list[str]]:
         if line:
             (article if inside else outside).append(line)
 
-    while at < len(page):
-        tag = _TAG.search(page, at)
-        if not skipped:
-            held.append(page[at:tag.start() if tag else len(page)])
-        if not tag:
-            break
-        at, (closing, name, attributes) = tag.end(), (tag[1], (tag[2] or "").lower(), tag[3] or "")
-        if not name:
-            continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else not attributes.endswith("/")
-                skipped = skipped if depth else ""
-            continue
-        if name in _RAW and not closing:
-            end = re.compile(f"</{name}[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if name in _INLINE and name != "br" and not (not closing and _is_furniture(name, attributes)):
+    while i < len(tags):
+        start, end, closing, name, _ = tags[i]
+        held.append(page[at:start])
+        if i in ends:
+            close_line()
+            i, at = ends[i]
             continue
+        at, i = end, i + 1
         if name == "br":
             held.append(" ")
-            continue
-        close_line()
-        if closing:
-            inside -= name in ("article", "main") and inside > 0
-        elif name not in _VOID and _is_furniture(name, attributes) and not attributes.endswith("/"):
-            skipped, depth = name, 1
-        elif name in ("article", "main"):
-            inside += 1
+        elif name and name not in _INLINE:
+            close_line()
+            if name in ("article", "main"):
+                inside = max(0, inside - 1) if closing else inside + 1
+    held.append(page[at:])
     close_line()
     return article, outside
 

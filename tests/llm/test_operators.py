@@ -249,3 +249,17 @@ def test_main_text_and_differencing(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
     assert got[1] == "T & U\na b c\nd" and got[4] == got[6] == "" and got[5] == "alone"
     assert html_text.unshared(["a", "x", "b", "c"], ["a", "b", "y", "c"]) == ["x"]
+
+
+def test_furniture_ends_without_its_end_tag():
+    """Pages made up for the test; each lacks end tags after a notice or an advert."""
+    for page, want in {
+        '<article><p class="notice">n<p>a<p>b</article>': ["a", "b"],
+        '<article><p class="notice">n</p><p>a</article>': ["a"],
+        '<article><ul><li class="share">n<li>a<ul><li class="ad">n</ul>b</ul><p>c</article>': ["a", "b", "c"],
+        '<article><p>a<div class="ad">n<p>b</p><p>c</p></article>': ["a", "b", "c"],
+        '<article><div><div class="ad">n</div><p>a</div>b</article>': ["a", "b"],
+        '<article><table><tr><td class="ad">n<td>a<tr><td>b</table>c</article>': ["a", "b", "c"],
+        '<head><meta charset="utf-8"><body><article>a <span class="ad">n <span>n</span> n</span> b</article>': ["a", "b"],
+    }.items():
+        assert html_text.page_lines(page) == (want, []), page
