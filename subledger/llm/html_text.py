@@ -1,7 +1,7 @@
 """Main text of web pages, by structure and by differencing against the nearest page of the host.
 
 Pages are sorted by host and path, so a page's neighbours are those whose URLs are most
-like its own.  Lines that a page without a marked article shares with its nearest neighbour, in the same order, are
+like its own.  Lines that a page without a marked article shares with the nearest page that is no copy of it, in the same order, are
 furniture of the site and go.  A marked article keeps all its lines, for copies of an
 article are no furniture.
 """
@@ -200,36 +200,74 @@ def unshared(lines: list[str], others: list[str]) -> list[str]:
     return [line for n, line in enumerate(lines) if n not in gone]
 
 
+def _within(lines: list[str], others: list[str]) -> bool:
+    """Whether all ``lines`` stand in ``others``, in the same order."""
+    rest = iter(others)
+    return all(line in rest for line in lines)
+
+
+class _Copies:
+    """Pages that follow each other and are copies: one of each two, the fullest and any other, has no line of its own."""
+
+    def __init__(self, row: tuple, article: list[str], outside: list[str]) -> None:
+        self.host, self.marked, self.fullest = row.host, bool(article), outside
+        self.pages = [(row, article, outside)]
+
+    def takes(self, row: tuple, article: list[str], outside: list[str]) -> bool:
+        """Add the page if it is a copy.  One with a marked article is not differenced, and what it has outside is furniture."""
+        if self.marked or article or not row.host or row.host != self.host:
+            return False
+        if outside == self.fullest:
+            outside = self.fullest
+        elif _within(self.fullest, outside):
+            self.fullest = outside
+        elif not _within(outside, self.fullest):
+            return False
+        self.pages.append((row, article, outside))
+        return True
+
+    def texts(self, before: _Copies | None, after: _Copies | None) -> Iterator[tuple]:
+        """The pages with their texts, each seen beside the nearer of the groups before and after."""
+        near = [(g.pages[end][0].path, g.fullest) for g, end in ((before, -1), (after, 0)) if g and self.host and g.host == self.host]
+        for row, article, outside in self.pages:
+            if not article and near:
+                article = unshared(outside, max(near, key=lambda p: len(os.path.commonprefix([p[0], row.path])))[1])
+            text = "\n".join(article or ([] if near else outside))
+            yield row.page_id, row.url, text, len(text)
+
+
 def _extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Main texts of pages that arrive in order of host and path, each seen beside the pages before and after it."""
-    def pages() -> Iterator[tuple]:
+    """Main texts of pages that arrive in order of host and path, each seen beside the nearest pages that are no copies of it."""
+    def groups() -> Iterator[_Copies | None]:
+        group = None
         for batch in batches:
             for row in batch.itertuples(index=False):
-                yield row, *page_lines(row.html)
+                page = row, *page_lines(row.html)
+                if group is None or not group.takes(*page):
+                    if group:
+                        yield group
+                    group = _Copies(*page)
+        if group:
+            yield group
         yield None
 
-    before, page, rows = None, None, []
-    for after in pages():
-        if page:
-            row, article, outside = page
-            near = [p for p in (before, after) if p and row.host and p[0].host == row.host]
-            if not article and near:
-                nearest = max(near, key=lambda p: len(os.path.commonprefix([p[0].path, row.path])))
-                article = unshared(outside, nearest[2])
-            text = "\n".join(article or ([] if near else outside))
-            rows.append((row.page_id, row.url, text, len(text)))
-        before, page = page, after
-        if len(rows) >= 1000 or after is None:
-            yield pd.DataFrame(rows, columns=["page_id", "url", "text", "n_chars"])
-            rows = []
+    before, group, rows = None, None, []
+    for after in groups():
+        for row in group.texts(before, after) if group else ():
+            rows.append(row)
+            if len(rows) >= 1000:
+                yield pd.DataFrame(rows, columns=["page_id", "url", "text", "n_chars"])
+                rows = []
+        before, group = group, after
+    yield pd.DataFrame(rows, columns=["page_id", "url", "text", "n_chars"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of every page (page_id, url, html): page_id, url, text and n_chars, its code points.
 
     Blocks are joined by line breaks.  A null or empty page, and one with nothing of its own, has an empty text.  A page without URL,
-    or alone on its host, is not differenced.  The pages of a range partition are
-    compared with each other, so a page at its edge may have only one neighbour.  Rows that repeat are each returned; other columns are ignored.
+    or with nothing but copies of it on its host, is not differenced and keeps all its lines.  The pages of a range partition are
+    compared with each other, so a page at its edge may have only one neighbour, and copies that fill one have none.  Rows that repeat are each returned; other columns are ignored.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://|[?#].*$", "")
     placed = pages.select("page_id", "url", "html", F.lower(F.substring_index(address, "/", 1)).alias("host"), address.alias("path"))

@@ -263,3 +263,14 @@ def test_furniture_ends_without_its_end_tag():
         '<head><meta charset="utf-8"><body><article>a <span class="ad">n <span>n</span> n</span> b</article>': ["a", "b"],
     }.items():
         assert html_text.page_lines(page) == (want, []), page
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    site = "<div>Site line</div>{}<p>Second site line</p>"
+    rows = [(i, f"http://h/a/{i}", site.format("<p>one<p>two")) for i in range(10, 40)]
+    rows += [(40, "http://h/a/40/print", "<p>one<p>two"), (50, "http://h/b", site.format("<p>three")), (60, "http://h/c", site.format(""))]
+    rows += [(70, "http://g/1", site.format("<p>one")), (71, "http://g/2", site.format("<p>one"))]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert all(got[i] == "one\ntwo" for i in range(10, 41)) and got[50] == "three"
+    assert got[70] == got[71] == "Site line\none\nSecond site line"
