@@ -274,3 +274,22 @@ def test_copies_of_a_page_keep_their_text(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
     assert all(got[i] == "one\ntwo" for i in range(10, 41)) and got[50] == "three"
     assert got[70] == got[71] == "Site line\none\nSecond site line"
+
+
+def test_personal_data_in_other_formats(spark):
+    """All numbers and addresses are made up for the test."""
+    rnd, rows = random.Random(3), []
+
+    def prose(n: int) -> str:
+        return " ".join(rnd.choices("the tall river and old stones under green light".split(), k=n))
+
+    for i in range(400):
+        a, b, c = rnd.randrange(200, 999), rnd.randrange(200, 999), rnd.randrange(1000, 9999)
+        rows.append((i, f"{prose(5)} +1 ({a}) {b}-{c} {prose(5)} jo{i}@mail.example.org {prose(5)} "
+                        f"{rnd.randrange(10 ** 15, 2 * 10 ** 15)} {prose(3)} x{rnd.randrange(10 ** 9, 10 ** 10)}f"))
+    judge = personal_data.learn_judge(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = ("reach me at 415-555-0134 or (415) 555-0188, 001 415 555 0177, ann (at) mail (dot) example (dot) org. Since 2024-01-05 we met "
+            "@ home. Then 1998-2004 it was 12.345.678 or 3.14159265 and 1234567890123456")
+    got = personal_data.personal_spans(spark.createDataFrame([(1, text)], "doc_id long, text string"), judge).collect()[0]
+    assert not got.base and [(s.kind, text[s.start:s.end]) for s in got.spans] == [
+        ("email", "ann (at) mail (dot) example (dot) org"), ("phone", "415-555-0134"), ("phone", "(415) 555-0188"), ("phone", "001 415 555 0177")]
