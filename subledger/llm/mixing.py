@@ -92,7 +92,7 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = 50_000,
-        shard_blocks: int = 32, seed: int = 7) -> DataFrame:
+        shard_blocks: int = 32, seed: int = 7, keys: tuple[str, ...] = ()) -> DataFrame:
     """Deal the documents (doc_id, source, text) to training shards in the target mix.
 
     Returns a row for each time a document is taken: shard, position (its place in the
@@ -100,9 +100,9 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, block_
     but for the last document of a source's quota, which is cut where the quota ends),
     source_size and target.  A document that is not taken has one row with a null shard.
     A null text has no words.  Reruns give the same result.
-    Rows that repeat an id count each time.  Other columns are ignored.
+    Rows that repeat an id count each time.  The columns ``keys`` are returned too, others are ignored.
     """
-    sized = docs.select("doc_id", "source", word_count(whole_text()).alias("size"))
+    sized = docs.select("doc_id", "source", *keys, word_count(whole_text()).alias("size"))
     sized = staged(sized, "mix-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     plan = staged(targets.withColumn("quota", F.least(F.round("target").cast("long"), F.col("source_size") * max_repeats))
@@ -142,30 +142,28 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, block_
     homes = staged(joined(numbered, places, ["source", "place"])
                    .select("source", "block", "pass", "wanted", "words", "shard"), "mix-homes")
     # Within a block that is not wanted whole, documents are taken in random order until it is full.
-    inner = Window.partitionBy("source", "block").orderBy(random("doc_id", "source"), "doc_id") \
+    inner = Window.partitionBy("source", "block").orderBy(random("doc_id", "source"), "doc_id", random(*keys)) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = placed.select("doc_id", "source", "block", "size", "source_size", "target",
+    ranked = placed.select("doc_id", "source", *keys, "block", "size", "source_size", "target",
                            (F.sum("size").over(inner) - F.col("size")).alias("start"))
     homes = homes.select("source", "block", "pass", "wanted", "shard")
     taken = joined(ranked, homes, ["source", "block"], "left") \
         .withColumn("taken", F.greatest(F.least("size", F.coalesce(F.col("wanted") - F.col("start"), F.lit(0))), F.lit(0)))
     kept = taken.where("taken > 0 or coalesce(pass, 0) = 0").withColumn("shard", F.expr("if(taken > 0, shard, null)"))
     return kept.select("shard", random("doc_id", "pass", "shard").alias("position"), "doc_id", "source", "size",
-                       "taken", "source_size", "target")
+                       "taken", "source_size", "target", *keys)
 
 
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the columns of ``docs`` with shard and position, a row for each time a document is taken.
 
-    The last document of a quota keeps only the words the quota still wants.
+    Documents are taken whole, also the last one of a quota, so a source may exceed its quota by less than one document.
     """
-    takes = mix(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("taken_id"), "shard", "position", "taken", "size")
-    parts = F.slice(F.regexp_extract_all("text", F.lit(f"[{WHITE}]*[^{WHITE}]+"), F.lit(0)), F.lit(1), F.col("taken").cast("int"))
     own = [c for c in docs.columns if c not in ("shard", "position")]
-    return docs.select(*own).join(takes, F.col("doc_id").eqNullSafe(F.col("taken_id"))) \
-        .withColumn("text", F.when(F.col("taken") < F.col("size"), F.array_join(parts, "")).otherwise(F.col("text"))) \
-        .select(*own, "shard", "position")
+    # Ids may be null or repeat; the number of a stored row does not.
+    rows = staged(docs.select(*own, F.monotonically_increasing_id().alias("mix_row")), "mix-rows")
+    takes = mix(rows, keys=("mix_row",), **options).where("taken > 0").select("mix_row", "shard", "position")
+    return rows.join(takes, "mix_row").select(*own, "shard", "position")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

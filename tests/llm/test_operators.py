@@ -103,7 +103,7 @@ def test_mix_meets_targets_and_repeats(spark, docs, empty):
     docs_taken = out.groupby("doc_id").agg(taken=("taken", "sum"), size=("size", "first"))
     assert len(docs_taken) == len(rows) and (docs_taken.taken <= 3 * docs_taken["size"]).all()
     texts = mixing.mixed_texts(frame, block_words=500, shard_blocks=8).toPandas()
-    assert texts.text.str.split().map(len).sum() == out.taken.sum() and texts.shard.nunique() > 1
+    assert texts.text.str.split().map(len).sum() == out[out.taken > 0]["size"].sum() and texts.shard.nunique() > 1
     assert mixing.mix(docs).count() >= docs.count() and mixing.mix(empty).count() == 0
 
 
@@ -293,3 +293,12 @@ def test_personal_data_in_other_formats(spark):
     got = personal_data.personal_spans(spark.createDataFrame([(1, text)], "doc_id long, text string"), judge).collect()[0]
     assert not got.base and [(s.kind, text[s.start:s.end]) for s in got.spans] == [
         ("email", "ann (at) mail (dot) example (dot) org"), ("phone", "415-555-0134"), ("phone", "(415) 555-0188"), ("phone", "001 415 555 0177")]
+
+
+def test_mixed_texts_are_whole_and_rows_without_id_stay_apart(spark):
+    rows = [(None if i % 3 else i // 6, sentence(i, 5 + i), "ab"[i % 2], None) for i in range(60)]
+    frame = spark.createDataFrame(rows, DOC)
+    out, targets = mixing.mixed_texts(frame).toPandas(), {r.source: r.target for r in mixing.mix(frame).collect()}
+    assert set(out.text) <= {r[1] for r in rows} and out.text.value_counts().max() <= 3
+    for source, words in out.text.str.split().map(len).groupby(out.source).sum().items():
+        assert targets[source] - 1 <= words < targets[source] + 65
