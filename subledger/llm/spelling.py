@@ -28,6 +28,8 @@ MIN_LENGTH, MIN_COUNT, TIMES = 7, 2, 10
 NOISE = 31
 #: Letters are told apart by their code point modulo this number.
 GROUPS = 19
+#: The groups of common letters tell most words apart and come first.
+ORDER = [*dict.fromkeys([ord(letter) % GROUPS for letter in "eiontasrulhdcmpgv"] + [*range(GROUPS)])]
 _LONG_RUN = re.compile(f"[a-zÀ-ÿ]{{{MIN_LENGTH},}}")
 
 
@@ -59,7 +61,7 @@ def _letters(words: list[str]) -> np.ndarray:
 def _counts(letters: np.ndarray) -> np.ndarray:
     group = np.where(letters > 0, letters % np.uint8(GROUPS), np.uint8(GROUPS))
     rows = np.arange(len(letters))[:, None] * (GROUPS + 1)
-    return np.bincount((rows + group).ravel(), minlength=len(letters) * (GROUPS + 1)).reshape(len(letters), -1)[:, :-1]
+    return np.bincount((rows + group).ravel(), minlength=len(letters) * (GROUPS + 1)).reshape(len(letters), -1)[:, ORDER]
 
 
 def _ends(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
