@@ -213,7 +213,7 @@ def spelling_variants(docs: DataFrame, noise: int = 0, part: int = 100_000) -> D
     """
     counted = docs.select("doc_id", "text").mapInPandas(_counted(noise), "word string, n long")
     words = staged(counted.groupBy("word").agg(F.sum("n").alias("n")).where(f"n >= {MIN_COUNT}"), "spelling-words")
-    groups = 1 + words.count() // part
+    groups = 1 + words.count() // min(part, 10_000)
     near = (_branches(words, part).groupBy("bits", F.expr(f"pmod(branch, {groups})"))
             .applyInPandas(_searched, "word string, n_near long, minus_n long, form string")
             .groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct("minus_n", "form")).alias("best")))
