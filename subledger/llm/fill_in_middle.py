@@ -1,28 +1,28 @@
 """Fill-in-the-middle training texts: documents cut in three at line borders, the middle moved to the end.
 
-A document travels as pieces, runs of whole lines of bounded size, keyed by the row and the place in the output.  Spark
-sorts the pieces inside each partition, and a task streams them: no document is put together to be hashed.  To
-restore a text, the pieces of the output are keyed by their places in the original and sorted again,
-without another shuffle.
+A document travels as pieces, runs of whole lines of bounded size, keyed by the row and the place in the output.  They are
+repartitioned by row and sorted within the partitions, and a task streams them: no document is put together to be hashed.
+To restore a text, the pieces of the output are keyed by their places in the original and sorted within the
+partitions again, which moves nothing between machines.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
+from typing import NamedTuple
 
-from pyspark import RDD
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subledger.llm.common import read_table
 
 #: The marks before prefix, suffix and middle.
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
-#: A document's first record comes before all its pieces.
-_HEAD = (-1, 0)
 
 
 @dataclass(frozen=True)
@@ -58,40 +58,70 @@ def _cut(text: str, start: int, end: int, size: int) -> Iterator[str]:
         start = stop
 
 
-def _pieces(rates: Rates, size: int) -> Callable:
-    """Per row one head (doc_id, form, lines, prefix and middle characters), then its output in pieces, marks apart."""
-    def cut(partition: int, rows: Iterator) -> Iterator:
-        for number, (doc_id, text) in enumerate(rows):
-            row, text = (partition, number), text or ""
-            form, n, a, b = _layout(doc_id, text, rates)
-            yield (row, _HEAD), (doc_id, form, n, *((None, None) if form == "plain" else (a, b - a)))
-            parts = {"plain": [("", 0, len(text))],
-                     "psm": [(PREFIX, 0, a), (SUFFIX, b, len(text)), (MIDDLE, a, b)],
-                     "spm": [(SUFFIX, b, len(text)), (PREFIX, 0, a), (MIDDLE, a, b)]}[form]
-            for part, (mark, start, end) in enumerate(parts):
-                if mark:
-                    yield (row, (part, 0)), mark
-                for place, piece in enumerate(_cut(text, start, end, size), 1):
-                    yield (row, (part, place)), piece
-    return cut
+class Record(NamedTuple):
+    """A piece of an output, or the head of a document, which has part -1 and tells how it is laid out."""
 
+    row: int
+    part: int
+    place: int
+    piece: str | None = None
+    doc_id: int | None = None
+    form: str | None = None
+    n: int | None = None
+    prefix_chars: int | None = None
+    middle_chars: int | None = None
+    output_sha256: str | None = None
 
-def _row_partition(key: tuple) -> int:
-    (partition, number), _ = key
-    return partition + number
 
+_LAYOUT = "doc_id long, form string, n long, prefix_chars long, middle_chars long, output_sha256 string"
+_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
 
-def _documents(records: Iterator) -> Iterator[tuple[tuple, tuple, Iterator[str]]]:
-    """Sorted records, document by document: row key, head, and its pieces as a stream."""
-    for row, group in groupby(records, key=lambda record: record[0][0]):
-        _, head = next(group)
-        yield row, head, (piece for _, piece in group)
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
 
-def assembled(docs: DataFrame, rates: Rates = Rates(), size: int = 1 << 16) -> RDD:
-    """The outputs of all documents (doc_id, text) as sorted records, to be read with ``_documents``."""
-    rows = docs.select("doc_id", "text").rdd
-    return rows.mapPartitionsWithIndex(_pieces(rates, size)).repartitionAndSortWithinPartitions(rows.getNumPartitions(), _row_partition)
+
+def _batches(rows: Iterator[tuple], names: tuple[str, ...], types: list[pa.DataType], chars: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of about so many characters, a row counting as at least a thousand."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += max(1000, *(len(v) for v in row if isinstance(v, str)), 0)
+        if size >= chars:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
+
+
+def _pieces(row: int, doc_id: int | None, text: str, rates: Rates, size: int) -> Iterator[Record]:
+    """The head of a document, then its output in pieces; marks are pieces of their own."""
+    form, n, a, b = _layout(doc_id, text, rates)
+    yield Record(row, -1, 0, None, doc_id, form, n, *((None, None) if form == "plain" else (a, b - a)))
+    parts = {"plain": [(None, 0, len(text))],
+             "psm": [(PREFIX, 0, a), (SUFFIX, b, len(text)), (MIDDLE, a, b)],
+             "spm": [(SUFFIX, b, len(text)), (PREFIX, 0, a), (MIDDLE, a, b)]}[form]
+    for part, (mark, start, end) in enumerate(parts):
+        for place, piece in enumerate(chain([mark] if mark else [], _cut(text, start, end, size))):
+            yield Record(row, part, place, piece)
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Record, Iterator[str]]]:
+    """Sorted records, document by document: its head, and its pieces as a stream."""
+    for _, group in groupby(map(Record._make, _rows(batches)), key=lambda record: record.row):
+        yield next(group), (record.piece for record in group)
+
+
+def assembled(docs: DataFrame, rates: Rates = Rates(), size: int = 1 << 14) -> DataFrame:
+    """The outputs of all documents (doc_id, text) as pieces in order: each document's records follow one another."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for row, doc_id, text in _rows(batches) for record in _pieces(row, doc_id, text or "", rates, size))
+        return _batches(records, Record._fields, _TYPES)
+
+    return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+            .mapInArrow(cut, f"row long, part int, place int, piece string, {_LAYOUT}")
+            .repartition("row").sortWithinPartitions("row", "part", "place"))
 
 
 def fill_in_middle(docs: DataFrame, rates: Rates = Rates()) -> DataFrame:
@@ -102,30 +132,24 @@ def fill_in_middle(docs: DataFrame, rates: Rates = Rates()) -> DataFrame:
     itself; a null doc_id counts as an empty one when places are drawn.  Other columns are ignored.  Rows are numbered where
     they are read, so ``docs`` should come from stored files, which a repeated task reads in the same order.
     """
-    def texts(records: Iterator) -> Iterator:
-        for _, (doc_id, form, *_), pieces in _documents(records):
-            yield doc_id, form, "".join(pieces)
-
-    return docs.sparkSession.createDataFrame(assembled(docs, rates).mapPartitions(texts), "doc_id long, form string, text string",
-                                             verifySchema=False)
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((head.doc_id, head.form, "".join(pieces)) for head, pieces in _documents(batches))
+        return _batches(rows, ("doc_id", "form", "text"), [pa.int64(), pa.string(), pa.string()])
 
+    return assembled(docs, rates).mapInArrow(texts, "doc_id long, form string, text string")
 
-def _hashed(pieces: Iterator[str]) -> str:
-    digest = hashlib.sha256()
-    for piece in pieces:
-        digest.update(piece.encode("utf-8", "surrogatepass"))
-    return digest.hexdigest()
 
-
-def _original_places(row: tuple, form: str, pieces: Iterator[str], digest) -> Iterator:
+def _original_places(head: Record, pieces: Iterator[str]) -> Iterator[Record]:
     """Hash an output while it passes, and key its pieces by their places in the original, which its marks tell."""
+    digest = hashlib.sha256()
     order, part = {PREFIX: 0, MIDDLE: 1, SUFFIX: 2}, 0
     for place, piece in enumerate(pieces):
         digest.update(piece.encode("utf-8", "surrogatepass"))
-        if form != "plain" and piece in order:
+        if head.form != "plain" and piece in order:
             part = order[piece]
         else:
-            yield (row, (part, place)), piece
+            yield Record(head.row, part, place, piece)
+    yield head._replace(output_sha256=digest.hexdigest())
 
 
 def digests(docs: DataFrame, rates: Rates = Rates()) -> DataFrame:
@@ -133,24 +157,24 @@ def digests(docs: DataFrame, rates: Rates = Rates()) -> DataFrame:
 
     Returns doc_id, n (lines), form, prefix_chars and middle_chars (null if plain), output_sha256 and restored_sha256.
     """
-    def outputs(records: Iterator) -> Iterator:
-        for row, head, pieces in _documents(records):
-            digest = hashlib.sha256()
-            yield from _original_places(row, head[1], pieces, digest)
-            yield (row, _HEAD), (*head, digest.hexdigest())
+    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for head, pieces in _documents(batches) for record in _original_places(head, pieces))
+        return _batches(records, Record._fields, _TYPES)
+
+    def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for head, pieces in _documents(batches):
+                digest = hashlib.sha256()
+                for piece in pieces:
+                    digest.update(piece.encode("utf-8", "surrogatepass"))
+                yield *head[4:], digest.hexdigest()
 
-    def restored(records: Iterator) -> Iterator:
-        for _, (doc_id, form, n, prefix, middle, output), pieces in _documents(records):
-            yield doc_id, n, form, prefix, middle, output, _hashed(pieces)
+        return _batches(rows(), (*Record._fields[4:], "restored_sha256"), [*_TYPES[4:], pa.string()])
 
     written = assembled(docs, rates)
-    # The pieces stay in their partitions, so sorting them again moves nothing between machines.
-    again = written.mapPartitions(outputs, preservesPartitioning=True) \
-        .repartitionAndSortWithinPartitions(written.getNumPartitions(), _row_partition)
-    return docs.sparkSession.createDataFrame(
-        again.mapPartitions(restored),
-        "doc_id long, n long, form string, prefix_chars long, middle_chars long, output_sha256 string, restored_sha256 string",
-        verifySchema=False)
+    return (written.mapInArrow(outputs, written.schema).sortWithinPartitions("row", "part", "place")
+            .mapInArrow(restored, f"{_LAYOUT}, restored_sha256 string")
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"))
 
 
 def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,8 @@ def test_rearranged_texts(spark, sf0001):
 
 
 def test_restoring_moves_no_text_again(spark):
-    plan = fill_in_middle.digests(_frame(spark, ODD_TEXTS))._jdf.queryExecution().toRdd().toDebugString()
-    assert plan.count("ShuffledRDD") == 1
+    plan = fill_in_middle.digests(_frame(spark, ODD_TEXTS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 2
 
 
 def _plain_fingerprint(text):
