@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from subledger.llm.common import WHITE, read_table
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+#: A tag that is never closed ends before the next one, so that a page full of them is read once.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>""", re.S)
 _SPACE = re.compile(f"[{WHITE}]+")
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is not text, and elements that never hold the article's text.
 _RAW = frozenset("script style noscript template textarea title iframe svg math".split())
 _FURNITURE = frozenset("nav header footer aside form button select dialog menu head".split())
@@ -32,8 +33,15 @@ _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img in
                     "sup time tt u var wbr".split())
 #: Words in an element's class, id or role that mark furniture, reader comments and adverts.
 _MARKS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-                   "disclaimer discussion footer gdpr header menu nav navbar navigation newsletter notice notices pagination popup "
+                   "disclaimer footer gdpr header menu nav navbar navigation newsletter notice notices pagination popup "
                    "promo promotion related replies responses share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside such a word in one name.  Any other word gives the name another meaning, as in "no-sidebar" or "share-price".
+_BESIDE = frozenset("a area articles bar block body bottom box btn button buttons col column container content div form global group holder icons inner item "
+                    "items left links list main navigation of outer page panel policy post posts primary right secondary section site slot stories "
+                    "the thread top unit us wrap wrapper".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Parts of a page that no mere input form has.
+_STRUCTURE = frozenset("article main header footer nav h1".split())
 
 
 #: Elements whose end tag may be left out, by the start tags that end them; any block ends a paragraph.
@@ -49,10 +57,40 @@ _CLOSED = frozenset("table td th caption button object".split())
 
 
 def _is_furniture(name: str, attributes: str) -> bool:
+    """Whether an element's kind or one of its names marks furniture; a name counts as a whole, and headings have none."""
     if name in _FURNITURE:
         return True
-    return name not in ("html", "body", "main") and any(
-        w in _MARKS for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", m[1]).lower()))
+    if name in _HEADINGS or name in ("html", "body", "main"):
+        return False
+    for kind, value in _NAMES.findall(attributes):
+        for one in [value] if kind.lower() == "aria-label" else value.split():
+            words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", one).lower()))
+            if words & _MARKS and words <= _MARKS | _BESIDE:
+                return True
+    return False
+
+
+def _wrappers(tags: list[tuple[int, int, str, str, str]], ends: dict[int, tuple[int, int]]) -> list[int]:
+    """Marked elements that hold what the page is about: its article, or, for a form, whole parts of the page.
+
+    The article is the longest element of that kind, or the main element, that has no mark itself.
+    """
+    begun: list[int] = []
+    longest = (-1, -1)
+    for i, (start, _, closing, name, _) in enumerate(tags):
+        if name in ("article", "main"):
+            if not closing:
+                begun.append(i)
+            elif begun:
+                first = begun.pop()
+                if first not in ends:
+                    longest = max(longest, (start - tags[first][0], first))
+    structure = [i for i, (_, _, closing, name, _) in enumerate(tags) if name in _STRUCTURE and not closing]
+    held = []
+    for i, (after, _) in ends.items():
+        if i < longest[1] < after or tags[i][3] == "form" and bisect_left(structure, i) < bisect_left(structure, after):
+            held.append(i)
+    return held
 
 
 def _tags(page: str) -> list[tuple[int, int, str, str, str]]:
@@ -61,7 +99,7 @@ def _tags(page: str) -> list[tuple[int, int, str, str, str]]:
     while tag := _TAG.search(page, at):
         at, closing, name = tag.end(), tag[1] or "", (tag[2] or "").lower()
         if name in _RAW and not closing:
-            end = re.compile(f"</{name}[^>]*>", re.I).search(page, at)
+            end = re.compile(f"</{name}[^<>]*>", re.I).search(page, at)
             at, name = end.end() if end else len(page), ""
         tags.append((tag.start(), at, closing, name, tag[3] or ""))
     return tags
@@ -139,6 +177,8 @@ def _furniture_ends(tags: list[tuple[int, int, str, str, str]], length: int) ->
             if marked:
                 waiting.append(i)
     close(0, len(tags), False)
+    for start in _wrappers(tags, ends):
+        del ends[start]
     return ends
 
 
@@ -178,7 +218,11 @@ def page_lines(page: str | None) -> tuple[list[str], list[str]]:
 
 
 def unshared(lines: list[str], others: list[str]) -> list[str]:
-    """``lines`` without a longest common subsequence with ``others``."""
+    """``lines`` without a longest common subsequence with ``others``.  What both begin and end with belongs to it."""
+    same = len(os.path.commonprefix([lines, others]))
+    lines, others = lines[same:], others[same:]
+    if same := len(os.path.commonprefix([lines[::-1], others[::-1]])):
+        lines, others = lines[:-same], others[:-same]
     places = defaultdict(list)
     for i, line in enumerate(others):
         places[line].append(i)
@@ -242,7 +286,7 @@ def _extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = None
         for batch in batches:
             for row in batch.itertuples(index=False):
-                page = row, *page_lines(row.html)
+                page = row._replace(html=None), *page_lines(row.html)
                 if group is None or not group.takes(*page):
                     if group:
                         yield group

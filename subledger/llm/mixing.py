@@ -157,13 +157,16 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, block_
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the columns of ``docs`` with shard and position, a row for each time a document is taken.
 
+    Columns of ``docs`` with these two names are replaced, all others kept.
+
     Documents are taken whole, also the last one of a quota, so a source may exceed its quota by less than one document.
     """
     own = [c for c in docs.columns if c not in ("shard", "position")]
     # Ids may be null or repeat; the number of a stored row does not.
-    rows = staged(docs.select(*own, F.monotonically_increasing_id().alias("mix_row")), "mix-rows")
-    takes = mix(rows, keys=("mix_row",), **options).where("taken > 0").select("mix_row", "shard", "position")
-    return rows.join(takes, "mix_row").select(*own, "shard", "position")
+    rows = staged(docs.select(F.struct(*own).alias("doc"), F.monotonically_increasing_id().alias("mix_row")), "mix-rows")
+    needed = rows.select("doc.doc_id", "doc.source", "doc.text", "mix_row")
+    takes = mix(needed, keys=("mix_row",), **options).where("taken > 0").select("mix_row", "shard", "position")
+    return rows.join(takes, "mix_row").select("doc.*", "shard", "position")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

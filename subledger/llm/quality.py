@@ -8,11 +8,11 @@ labelled documents; texts of any size are scored in the tasks that read them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.llm.common import read_table
@@ -22,6 +22,8 @@ from subledger.llm.words import slabs, word_hashes
 TRAINING_DOCUMENTS = 3000
 #: Documents with a lower score are rejected.
 THRESHOLD = 0.3
+#: Labels never change within a document, so without a penalty the links between neighbouring lines would grow for ever.
+LINK_PENALTY = 0.02
 
 #: Kinds of bytes told apart in a line; all others count as letters of other scripts.
 _KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\v\f\r", ".,;:?'\"()-", "!",
@@ -61,10 +63,11 @@ def line_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     return around, length, begin
 
 
-def marginals(scores: np.ndarray, begin: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(scores: np.ndarray, begin: np.ndarray, links: np.ndarray, share: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Chance of each line being good, and expected counts of neighbouring states, by forward-backward.
 
-    ``scores`` speak for good; ``links`` (2x2) for a state following another.  All texts advance together, a line a step.
+    ``scores`` speak for good; ``links`` (2x2) for a state following another.  All texts advance together, a line a step.  Pairs of neighbours count as much as ``share`` says for the
+    later line, if it is given.
     """
     sizes = np.diff(begin)
     order = np.argsort(-sizes, kind="stable")
@@ -83,7 +86,8 @@ def marginals(scores: np.ndarray, begin: np.ndarray, links: np.ndarray) -> tuple
         later = emit[at] * back[at]
         b = later @ follow.T
         both = ahead[at - 1][:, :, None] * follow * later[:, None, :]
-        pairs += (both / both.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        both /= both.sum(axis=(1, 2), keepdims=True)
+        pairs += both.sum(axis=0) if share is None else np.tensordot(share[at], both, 1)
         back[at - 1] = b / b.sum(axis=1, keepdims=True)
     good = ahead * back
     return good[:, 1] / good.sum(axis=1), pairs
@@ -100,15 +104,17 @@ def fit_field(features: np.ndarray, begin: np.ndarray, labels: np.ndarray, steps
     sizes = np.diff(begin)
     wanted = np.repeat(labels, sizes).astype(float)
     share = np.repeat(len(labels) / 2 / np.bincount(labels, minlength=2)[labels] / sizes, sizes)
-    seen = np.zeros((2, 2))
-    np.add.at(seen, (labels, labels), sizes - 1)
+    first = np.zeros(len(share), bool)
+    first[begin[:-1]] = True
+    follows = np.where(first, 0, share)
+    seen = np.diag([follows[wanted == label].sum() for label in (0, 1)])
+    penalty = np.append(np.full(FEATURES, 1e-4), np.full(4, LINK_PENALTY))
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        good, pairs = marginals(features @ theta[:-4], begin, theta[-4:].reshape(2, 2))
-        slope = np.append((share * (good - wanted)) @ features / len(labels), (pairs - seen).ravel() / max(1, sizes.sum())) + 1e-4 * theta
+        good, pairs = marginals(features @ theta[:-4], begin, theta[-4:].reshape(2, 2), share)
+        slope = np.append((share * (good - wanted)) @ features, (pairs - seen).ravel()) / len(labels) + penalty * theta
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
-        theta -= 0.2 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
-        theta[-4:] = theta[-4:].clip(-1.5, 1.5)
+        theta -= 0.2 * (1 - (step - 1) / steps) * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
     return theta[:-4], theta[-4:].reshape(2, 2)
 
 
@@ -127,15 +133,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
                          for q, s, e in zip(batch["quality"].iloc[i:j], begin, begin[1:]) for a in range(s, e, 64)]
                 yield pd.DataFrame(parts, columns=["quality", "features"])
 
-    sample = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select("text", "quality")
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id")).select("text", "quality")
     rows = sample.mapInPandas(measured, "quality int, features binary").toPandas().sort_values(["quality", "features"])
     parts = [np.frombuffer(f, np.float32).reshape(-1, FEATURES) for f in rows["features"]]
     return fit_field(np.concatenate(parts).astype(float) if parts else np.zeros((0, FEATURES)),
                      np.cumsum([0, *map(len, parts)]), rows["quality"].to_numpy(int))
 
 
-def score_quality(docs: DataFrame, field: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Add ``quality_score`` (0 to 1, higher is better) to ``docs`` by their ``text``; a null text counts as empty, as one empty line."""
+def quality_of(field: tuple[np.ndarray, np.ndarray]) -> Callable[[str], Column]:
+    """A function that scores a text column: 0 to 1, higher is better; a null text counts as empty, as one empty line."""
     weights, links = field
 
     @F.pandas_udf("double")
@@ -148,7 +154,12 @@ def score_quality(docs: DataFrame, field: tuple[np.ndarray, np.ndarray]) -> Data
             scores.append(np.add.reduceat(good * weight, begin[:-1]) / np.add.reduceat(weight, begin[:-1]))
         return pd.Series(np.concatenate(scores))
 
-    return docs.withColumn("quality_score", scored("text"))
+    return scored
+
+
+def score_quality(docs: DataFrame, field: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Add ``quality_score``, the quality of their ``text``, to ``docs``."""
+    return docs.withColumn("quality_score", quality_of(field)("text"))
 
 
 def _trained_on(labels: DataFrame) -> DataFrame:

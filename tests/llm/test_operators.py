@@ -6,6 +6,7 @@ All texts, ids, credentials and chat turns are made up for the tests.
 import hashlib
 import itertools
 import random
+import time
 import re
 
 import numpy as np
@@ -230,6 +231,31 @@ def test_field_marginals_equal_all_labellings():
     assert np.allclose(good, want) and np.allclose(pairs, together)
 
 
+def test_field_learns_along_its_likelihood():
+    """The fitted weights leave no slope, measured by small steps, in the likelihood less its penalty."""
+    rnd = np.random.default_rng(4)
+    sizes = rnd.integers(1, 6, 40)
+    begin, labels = np.append(0, np.cumsum(sizes)), np.arange(40) % 3 // 2
+    features = np.zeros((sizes.sum(), quality.FEATURES))
+    features[:, :2] = np.column_stack([np.ones(sizes.sum()), np.repeat(labels, sizes) + rnd.normal(0, 2, sizes.sum())])
+    weights, links = quality.fit_field(features, begin, labels, steps=3000)
+    share = 20 / np.bincount(labels)[labels] / sizes
+
+    def loss(theta):
+        total = 0.0
+        for a, b, y, s in zip(begin, begin[1:], labels, share):
+            scores, links = features[a:b, :2] @ theta[:2], theta[2:].reshape(2, 2)
+            ahead = np.array([-scores[0] / 2, scores[0] / 2])
+            for v in scores[1:]:
+                ahead = np.logaddexp(ahead[0] + links[0], ahead[1] + links[1]) + np.array([-v / 2, v / 2])
+            total += s * (np.logaddexp(*ahead) - (y - 0.5) * scores.sum() - (b - a - 1) * links[y, y])
+        return total / 40 + 5e-5 * (theta[:2] ** 2).sum() + quality.LINK_PENALTY / 2 * (theta[2:] ** 2).sum()
+
+    at = np.append(weights[:2], links.ravel())
+    slopes = [(loss(at + d) - loss(at - d)) / 2e-4 for d in 1e-4 * np.eye(6)]
+    assert np.abs(slopes).max() < 2e-3 and np.abs(links).max() > 0.1
+
+
 def test_quality_on_held_out_documents(spark, sf001, docs, empty):
     rows = quality.score_documents(spark, sf001).toPandas().merge(spark.read.parquet(f"{sf001}/labels.parquet").toPandas(), on="doc_id")
     held = rows[rows.held_out]
@@ -251,6 +277,30 @@ def test_main_text_and_differencing(spark):
     assert html_text.unshared(["a", "x", "b", "c"], ["a", "b", "y", "c"]) == ["x"]
 
 
+def test_wrappers_and_ordinary_names_are_no_furniture():
+    """Layouts made up for the test: names and forms around or inside an article that do not mark furniture."""
+    article = "<article><h1>T</h1><p>a</p></article>"
+    for page, want in {
+        f'<div class="site no-sidebar"><nav>n</nav>{article}</div>': ["T", "a"],
+        f'<form id="aspnetForm"><header>n</header>{article}<input></form>': ["T", "a"],
+        f'<div class="sidebar widget">{article}<div class="share">n</div></div>': ["T", "a"],
+        '<article class="post category-social"><p>a</p></article>': ["a"],
+        '<article><h2 id="related-work">R</h2><section id="discussion"><p>a</p></section><p class="share-price">b</p></article>': ["R", "a", "b"],
+        f'{article}<section class="comments"><article class="comment-body">n</article></section><aside><article>n</article></aside>': ["T", "a"],
+        f'{article}<div class="ad-banner">n</div><div id="cookieNotice">n</div><div class="site-footer">n</div><form>n</form>': ["T", "a"],
+    }.items():
+        assert html_text.page_lines(page)[0] == want, page
+
+
+def test_long_broken_pages_take_seconds():
+    start = time.monotonic()
+    assert html_text.page_lines("<a <p " * 170_000)[0] == []
+    assert html_text.page_lines("<div><p class='ad'>x" * 50_000)[0] == []
+    lines = ["same"] * 200_000
+    assert html_text.unshared([*lines, "own"], lines) == ["own"]
+    assert time.monotonic() - start < 60
+
+
 def test_furniture_ends_without_its_end_tag():
     """Pages made up for the test; each lacks end tags after a notice or an advert."""
     for page, want in {
