@@ -19,15 +19,22 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").where("doc_id is not null").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _rows_once(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each id and text.  Only rows whose id repeats are moved to be compared."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return _without(docs, repeated).union(once)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject documents whose lines are mostly bad, as learned from the labelled documents."""
     field = quality.learn_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return quality.score_quality(docs, field).where(f"quality_score >= {quality.THRESHOLD}").select(*docs.columns)
+    return docs.where(quality.quality_of(field)("text") >= quality.THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    return _rows_once(_without(docs, exact_dedup.exact_duplicates(docs).where("not kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
