@@ -3,7 +3,8 @@
 A line belongs to a passage that stood earlier exactly if a window of two lines around it did, so the repeated windows
 together cover every repeated passage from its first line to its last, however short it is and wherever it stands.
 Lines of white space only are no lines of their own: a window reaches over them.
-Windows that occur more than once are found by hash, then compared byte by byte.
+Windows that occur more than once are found by hash, then compared byte by byte.  A run of repeated windows is a passage; short ones,
+such as two answers of a questionnaire or closing braces, are ordinary text and stay.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm.common import read_table, staged, whole_text
+from subledger.llm.common import read_table, staged, whole_text, word_count
+
+#: Repeated passages of fewer words stay.
+PASSAGE_WORDS = 20
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -44,17 +48,23 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return found.join(kept, ["place", "hash"], "left_anti").select("doc_id", "first", "last")
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Delete from every document (doc_id, text) the passages of two or more lines that repeat earlier ones.
+def without_repeated_lines(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
+    """Delete from every document (doc_id, text) the passages of two or more lines and ``least`` or more words that repeat earlier ones.
 
     Returns one row per document: doc_id, text (the lines that stay), n_lines and n_removed.  A null text
     counts as empty.  A single line that repeats between other lines stays, and so do a document of one line, an empty one, and
     one without an id.  Every line stays where it stands first.  Rows that repeat an
     id and text lose the same lines.  Other columns are ignored.
     """
-    repeats = repeated_windows(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("gone"))
-    joined = docs.select("doc_id", F.split(whole_text(), "\n").alias("lines")).join(repeats, "doc_id", "left")
-    # What stays lies before, between and after the sorted windows.
+    windows = repeated_windows(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("windows"))
+    # Windows that share a line are one passage, from where none reaches back to where none goes on.
+    begins = "filter(windows, (w, i) -> i = 0 or windows[i - 1].last < w.first)"
+    ends = "filter(windows, (w, i) -> i = size(windows) - 1 or w.last < windows[i + 1].first)"
+    passages = windows.select("doc_id", F.expr(f"zip_with({begins}, {ends}, (b, e) -> named_struct('first', b.first, 'last', e.last))").alias("passages"))
+    joined = docs.select("doc_id", F.split(whole_text(), "\n").alias("lines")).join(passages, "doc_id", "left").withColumn(
+        "gone", F.filter("passages", lambda p: word_count(F.array_join(F.slice("lines", p["first"] + 1, p["last"] - p["first"] + 1), "\n")) >= least)) \
+        .withColumn("gone", F.expr("if(size(gone) = 0, null, gone)"))
+    # What stays lies before, between and after the sorted passages.
     stays = F.expr("if(gone is null, lines, flatten(transform(sequence(0, size(gone)), i -> slice(lines, coalesce(get(gone, i - 1).last, -1) + 2, "
                    "greatest(0, coalesce(get(gone, i).first, size(lines)) - coalesce(get(gone, i - 1).last, -1) - 1)))))")
     return joined.withColumn("stay", stays).select(

@@ -140,7 +140,8 @@ def test_repeated_passages_go_once(spark, docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
-def test_repeated_passages_go_whole(spark):
+@pytest.mark.parametrize("least", [0, 20])
+def test_repeated_passages_go_whole(spark, least):
     """Against a plain reading of the rule: passages of 2 to 10 lines, at any place, go from their first line to their last."""
     rnd, rows = random.Random(8), []
     for i in range(60):
@@ -153,15 +154,18 @@ def test_repeated_passages_go_whole(spark):
     seen, want = {}, {}
     for doc, text in rows:
         lines = text.split("\n")
-        filled, gone = [i for i, line in enumerate(lines) if line.strip()], set()
+        filled, passages = [i for i, line in enumerate(lines) if line.strip()], [[]]
         for n, (first, last) in enumerate(zip(filled, filled[1:])):
             if seen.setdefault(tuple(lines[first:last + 1]), (doc, n)) not in ((doc, n), (doc, n - 1)):
-                gone.update(range(first, last + 1))
+                if first not in passages[-1]:
+                    passages.append([first])
+                passages[-1] += range(first + 1, last + 1)
+        gone = {i for p in passages if len(" ".join(lines[i] for i in p).split()) >= least for i in p}
         want[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
-    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), least).collect()
     assert {r.doc_id: r.text for r in got} == want
-    assert all(len(want[2 * i + 1].split("\n")) == 6 for i in range(60))
-    assert [want[i] for i in range(500, 505)] == ["a\na\na", "b\n\nc\nd", "x\ny", "d\nz", "p\nq"]
+    assert all((len(want[2 * i + 1].split("\n")) == 6) == (8 * (2 + i % 9) >= least) for i in range(60))
+    assert [want[i] for i in range(500, 505)] == (["a\na\na", "b\n\nc\nd", "x\ny", "d\nz", "p\nq"] if not least else [t for _, t in rows[-5:]])
 
 
 def test_chat_round_trip_and_branches(spark):
