@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.operators import analyses, audit, copula, events, ingest, marts, measures, prepare, profile, quality
+from subledger.operators import analyses, audit, churn, copula, events, ingest, marts, measures, prepare, profile, quality
 from subledger.plans import gold, loading
 from subledger.plans.silver_gold import silver_views
 from subledger.session import shared_dir
@@ -338,6 +338,14 @@ def rerun_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.rerun_duplicate_events(_logs(spark, data_dir))
 
 
+def predict_cancel_intent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a cancel intent next month for every active customer of the last months."""
+    path = os.path.join(shared_dir(spark, "cancel-intent"), "examples")
+    churn.cancel_examples(marts.mart_customer_360(*silver_views(spark, data_dir)),
+                          read_base(spark, data_dir, "base_customers")).write.parquet(path)
+    return churn.cancel_probabilities(spark.read.parquet(path))
+
+
 def late_arriving_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_arriving_events(_logs(spark, data_dir))
 
