@@ -1,8 +1,9 @@
-"""Five marts worked out row by row in plain Python from the stored logs, to test the Spark ones against."""
+"""Six marts worked out row by row in plain Python from the stored logs, to test the Spark ones against."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -17,6 +18,8 @@ OUTCOMES = [("invoices", COUNT), ("succeeded_invoices", COUNT), ("failed_invoice
 SCHEMAS = {
     "mart_payment_reliability": [("month", MONTH), *OUTCOMES],
     "mart_payment_reliability_plan_monthly": [("month", MONTH), ("plan_id", pa.string()), *OUTCOMES],
+    "mart_failure_reason_monthly": [("month_start", MONTH), ("failure_reason", pa.string()), ("failed_invoices", COUNT),
+                                    ("total_invoices", COUNT), ("failure_rate_pct", pa.float64())],
     "mart_engagement": [("month", MONTH), ("customer_id", pa.string()), ("sessions", COUNT), ("feature_actions", COUNT),
                         ("has_cancel_intent", FLAG)],
     "mart_failure_to_churn_signal": [("month", MONTH), ("customer_id", pa.string()), ("failed_invoices", COUNT),
@@ -46,9 +49,31 @@ def _outcomes(lives: list[dict]) -> tuple:
             _mean([x["highest"] for x in lives if x["highest"] is not None]))
 
 
+def _reason(payload: str | None) -> str:
+    """The payload's reason, lower-cased and without spaces around it; "unknown" if it has none or is no object."""
+    try:
+        fields = json.loads(payload or "")
+    except ValueError:
+        return "unknown"
+    value = fields.get("failure_reason") if isinstance(fields, dict) else None
+    return str(value or "").lower().strip(" ") or "unknown"
+
+
+def _failure_reasons(payments: list[dict]) -> list[tuple]:
+    """For every month, which invoices ended in it, and which of them failed for each reason."""
+    months = defaultdict(lambda: defaultdict(set))
+    for r in payments:
+        if r["invoice_id"] is not None and r["event_name"] in ("payment_succeeded", "payment_failed"):
+            months[r["month"]][None].add(r["invoice_id"])
+            if r["event_name"] == "payment_failed":
+                months[r["month"]][_reason(r["raw_payload"])].add(r["invoice_id"])
+    return [(month, reason, len(some), len(sets[None]), len(some) / len(sets[None]))
+            for month, sets in months.items() for reason, some in sets.items() if reason]
+
+
 def expected_marts(data_dir: str) -> dict[str, pa.Table]:
     billing = _rows(data_dir, "billing", ["customer_id", "invoice_id", "plan_id", "amount_usd"])
-    payments = _rows(data_dir, "payment", ["customer_id", "invoice_id", "attempt_number"])
+    payments = _rows(data_dir, "payment", ["customer_id", "invoice_id", "attempt_number", "raw_payload"])
     usage = [r for r in _rows(data_dir, "product", ["customer_id"]) if r["customer_id"] is not None]
     attempts, ended = defaultdict(list), defaultdict(set)
     customers = defaultdict(lambda: defaultdict(list))
@@ -79,6 +104,7 @@ def expected_marts(data_dir: str) -> dict[str, pa.Table]:
         if r["event_name"] == "invoice_created" and None not in (r["customer_id"], r["plan_id"]) and r["invoice_id"] in ended:
             by_plan[r["month"], r["plan_id"].upper()].append(life(r["invoice_id"], ended[r["invoice_id"]]))
     out = {name: [] for name in SCHEMAS}
+    out["mart_failure_reason_monthly"] = _failure_reasons(payments)
     out["mart_payment_reliability"] = [(m, *_outcomes(v)) for m, v in by_month.items()]
     out["mart_payment_reliability_plan_monthly"] = [(*k, *_outcomes(v)) for k, v in by_plan.items()]
     for (month, customer), seen in customers.items():
