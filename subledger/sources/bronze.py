@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from subledger.sources.schemas import LOGS, REQUIRED, log_columns, log_schema
-from subledger.sources.tables import read_log
+from subledger.sources.tables import read_log, read_table
 
 
 def log_path(root: str, log: str) -> str:
@@ -61,10 +61,15 @@ def bootstrap_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Schema of each stored log: (log, position, column_name, data_type, required, is_key)."""
+    """Schema of each stored log as its files have it: (log, position, column_name, data_type, required, is_key).
+
+    Of a log that continues another, the other one is described.
+    """
     rows = []
     for log in LOGS:
         stored = spark.read.parquet(log_path(root, log)).schema
+        if table_exists(spark, _origin_path(root, log)):
+            stored = read_table(spark, spark.read.parquet(_origin_path(root, log)).first()["data_dir"], f"{log}_events").schema
         req = set(REQUIRED[log])
         for i, f in enumerate(stored.fields, start=1):
             rows.append((f"{log}_events", i, f.name, f.dataType.simpleString(), f.name in req,

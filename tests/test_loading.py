@@ -12,9 +12,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 import pytest
 
-from subledger.plans import loading
+from subledger.plans import jobs, loading
 from subledger.sources import bronze
-from subledger.sources.schemas import REQUIRED, log_columns
+from subledger.sources.schemas import LOGS, REQUIRED, log_columns, log_schema
 from subledger.sources.tables import read_landing
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -136,3 +136,16 @@ def test_bootstrap_is_repeatable_and_keeps_rows(spark, sf0001, scratch):
     assert {log: bronze.read_store_log(spark, root, log).count() for log in before} == before
     keys = [(r.log, r.column_name) for r in first if r.is_key]
     assert keys == [("billing_events", "event_id"), ("payment_events", "event_id"), ("product_events", "event_id")]
+
+
+def test_catalog_describes_the_given_logs(spark, sf0001, scratch):
+    """A given log with a wrongly typed column and one column less shows both; sound logs have the declared schema."""
+    sound = jobs.bootstrap_bronze_logs(spark, sf0001).collect()
+    assert [(r.log, r.column_name, r.data_type) for r in sound] == [
+        (f"{log}_events", f.name, f.dataType.simpleString()) for log in LOGS for f in log_schema(log).fields]
+    for log in LOGS:
+        rows = spark.read.parquet(f"{sf0001}/{log}_events.parquet").limit(5)
+        rows = rows.drop("status").withColumn("attempt_number", rows.attempt_number.cast("double")) if log == "payment" else rows
+        rows.write.parquet(f"{scratch}/{log}_events.parquet")
+    found = {r.column_name: r.data_type for r in jobs.bootstrap_bronze_logs(spark, scratch).collect() if r.log == "payment_events"}
+    assert "status" not in found and found["attempt_number"] == "double" and len(found) == 15
