@@ -34,7 +34,7 @@ MART_GRAINS = {
 }
 
 
-def _mean2(total: F.Column, n: F.Column, precision: int) -> F.Column:
+def mean2(total: F.Column, n: F.Column, precision: int) -> F.Column:
     """Exact mean rounded half away from zero to 2 places, in whole cents; NULL when n is 0."""
     whole = T.DecimalType(38, 0)
     twice = (F.abs(total.cast(T.DecimalType(30, 2))) * 200).cast(whole) + n.cast(whole)
@@ -53,7 +53,7 @@ def mart_revenue_monthly(billing: DataFrame) -> DataFrame:
         F.count("amount_usd").alias("_n"))
     return agg.select("month", "plan_id", "paying_customers",
                       F.col("revenue_usd").cast(T.DecimalType(22, 2)).alias("revenue_usd"),
-                      _mean2(F.col("revenue_usd"), F.col("_n"), 12).alias("arpu_usd"))
+                      mean2(F.col("revenue_usd"), F.col("_n"), 12).alias("arpu_usd"))
 
 
 def invoice_payment_facts(payments: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def mart_payment_reliability(payments: DataFrame) -> DataFrame:
         F.count("max_attempt").alias("_att_n"))
     return agg.select("month", "invoices", "succeeded_invoices", "failed_invoices",
                       div_or_null("failed_invoices", "invoices").alias("failure_rate_pct"),
-                      _mean2(F.col("_att_sum"), F.col("_att_n"), 10).alias("avg_attempts"))
+                      mean2(F.col("_att_sum"), F.col("_att_n"), 10).alias("avg_attempts"))
 
 
 def invoice_rows(billing: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def mart_payment_reliability_plan_monthly(billing: DataFrame, payments: DataFram
         F.count("max_attempt").alias("_att_n"))
     return agg.select("month", "plan_id", "invoices", "succeeded_invoices", "failed_invoices",
                       div_or_null("failed_invoices", "invoices").alias("failure_rate_pct"),
-                      _mean2(F.col("_att_sum"), F.col("_att_n"), 10).alias("avg_attempts"))
+                      mean2(F.col("_att_sum"), F.col("_att_n"), 10).alias("avg_attempts"))
 
 
 def mart_failure_reason_monthly(payments: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ def mart_customer_360(billing: DataFrame, payments: DataFrame, product: DataFram
         "month", "customer_id",
         F.coalesce(F.col("_rev"), F.lit(0)).cast(T.DecimalType(22, 2)).alias("revenue_usd"),
         "succeeded_invoices", "failed_invoices", rate.alias("payment_failure_rate_pct"),
-        F.coalesce(_mean2(F.col("_att_sum"), F.col("_att_n"), 10),
+        F.coalesce(mean2(F.col("_att_sum"), F.col("_att_n"), 10),
                    F.lit(1).cast(T.DecimalType(10, 2))).alias("avg_attempt_number"),
         "sessions", "feature_actions", "has_cancel_intent")
 

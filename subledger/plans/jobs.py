@@ -15,7 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.operators import analyses, audit, churn, copula, events, ingest, marts, measures, prepare, profile, quality
+from subledger.operators import (analyses, audit, churn, copula, events, ingest, marts, measures, periods, prepare, profile, quality,
+                                 recovery, shifts)
 from subledger.plans import gold, loading
 from subledger.plans.silver_gold import silver_views
 from subledger.session import shared_dir
@@ -158,6 +159,39 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.top_risk_customers(measures.customer_risk_segments(customer_360))
 
 
+def paying_customers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct invoiced customers of every run of calendar months, per plan and in all."""
+    return periods.paying_customers_any_period(periods.invoiced_gaps(read_log(spark, data_dir, "billing")))
+
+
+def figures_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and payment reliability as they stood at each past month end."""
+    return periods.figures_as_known(read_log(spark, data_dir, "billing"), read_log(spark, data_dir, "payment"))
+
+
+def failure_rate_by_plan_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payment failure rate by the plan that the customer was on when paying."""
+    return periods.failure_rate_by_plan_in_force(read_log(spark, data_dir, "billing"), read_log(spark, data_dir, "payment"),
+                                                 read_table(spark, data_dir, "plan_change_events"))
+
+
+def failure_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady payment failure rate, per plan and failure reason."""
+    return shifts.failure_rate_shifts(read_log(spark, data_dir, "billing"), read_log(spark, data_dir, "payment"))
+
+
+def cancel_after_failed_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers with a cancel intent by each day after their first failed payment."""
+    return recovery.cancel_after_failed_payment(read_log(spark, data_dir, "payment"), read_log(spark, data_dir, "product"))
+
+
+def forecast_recovered_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each recently failed invoice is still paid, and the revenue to expect from it."""
+    path = os.path.join(shared_dir(spark, "recovery"), "examples")
+    recovery.recovery_examples(read_log(spark, data_dir, "payment"), read_base(spark, data_dir, "base_customers")).write.parquet(path)
+    return recovery.expected_recoveries(spark.read.parquet(path))
+
+
 # --- profiles -----------------------------------------------------------------
 
 def revenue_leakage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,5 +93,5 @@ def test_amounts_and_means_round_once(spark):
     cents = F.round(df["amount_usd"].cast("decimal(38,18)"), 2)
     assert str(df.select(cents).first()[0]) == "1.00"
     row = spark.sql("select cast(999999.99 as decimal(22,2)) total, 200000000L n, cast(-0.25 as decimal(22,2)) low, 10L m")
-    mean = row.select(marts._mean2(F.col("total"), F.col("n"), 12), marts._mean2(F.col("low"), F.col("m"), 12)).first()
+    mean = row.select(marts.mean2(F.col("total"), F.col("n"), 12), marts.mean2(F.col("low"), F.col("m"), 12)).first()
     assert [str(v) for v in mean] == ["0.00", "-0.03"]

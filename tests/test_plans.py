@@ -24,7 +24,8 @@ READ_ONLY = [
     "check_value_between", "validate_landing_batches", "clean_landing_payloads", "rerun_duplicate_events",
     "late_arriving_events", "conform_customers", "clamp_signup_dates", "assign_customer_ids",
     "enrich_invoices", "score_customer_risk", "fit_copula", "fit_copula_marginals", "payment_attempt_events",
-    "validate_base_outputs",
+    "validate_base_outputs", "paying_customers_any_period", "figures_as_known", "failure_rate_by_plan_in_force",
+    "cancel_after_failed_payment",
 ]
 PYTHON_NODES = ("EvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapCoGroupsInPandas", "PythonUDF")
 
