@@ -5,6 +5,7 @@ import os
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from subledger.operators import copula, prepare
@@ -94,8 +95,37 @@ def test_a_category_that_goes_with_a_number_still_does_when_drawn(spark):
     pdf = copula.sample_customers(spark, model, 4000, prepare.history_start(AS_OF)).toPandas()
     paid = pdf["channel"] == "paid"
     assert abs(paid.mean() - 0.25) < 0.03
-    # Ranks of few values hide part of a link: more than half of the learned difference of 0.5 remains.
-    assert pdf["churn_propensity"][paid].mean() > pdf["churn_propensity"][~paid].mean() + 0.25
+    assert pdf["churn_propensity"][paid].mean() - pdf["churn_propensity"][~paid].mean() == pytest.approx(0.5, abs=0.05)
+
+
+@pytest.mark.parametrize("noise", [0, 8, 40])
+def test_a_plan_that_follows_team_size_still_does_when_drawn(spark, noise):
+    # Made-up customers: the larger the team, the dearer the plan, more or less strictly.
+    rng = np.random.default_rng(4)
+    size = np.minimum(1 + rng.exponential(20, 6000).astype(int), 200)
+    wish = size + rng.normal(0, noise, 6000) if noise else size
+    rows = [(f"C{i}", "US", "paid", "2025-05-01", "TEAM" if w > 40 else "PRO" if w > 15 else "BASIC", int(s), "x", "web", int(e), float(c))
+            for i, (s, w, e, c) in enumerate(zip(size, wish, rng.integers(0, 101, 6000), rng.uniform(0.02, 0.75, 6000).round(4)))]
+    cust = spark.createDataFrame(rows, "customer_id string, country string, channel string, signup_date string, plan_id string, "
+                                       "team_size int, industry string, device_preference string, engagement_score int, churn_propensity double")
+    frame = copula.copula_frame(cust, AS_OF)
+    drawn = copula.sample_customers(spark, copula.fit_customers(frame), 6000, prepare.history_start(AS_OF)).toPandas()
+    numbers = ["team_size", "engagement_score", "churn_propensity", "price"]
+    want, got = (x.assign(price=x["plan_id"].map(prepare.PLAN_PRICE_USD).astype(float))[numbers].astype(float).rank().corr() for x in (frame.toPandas(), drawn))
+    assert (got - want).abs().max().max() < 0.06
+
+
+def test_hidden_correlations_are_found_again():
+    rng = np.random.default_rng(1)
+    shares = {"a": [0.5, 0.3, 0.2], "b": [0.1, 0.9]}
+    for hidden in (-0.8, -0.2, 0.5, 0.9):
+        x, y = rng.multivariate_normal([0, 0], [[1, hidden], [hidden, 1]], 200_000).T
+        ranks = [pd.Series(np.searchsorted(np.quantile(v, np.cumsum(s)[:-1]), v)).rank(pct=True) for v, s in zip((x, y), shares.values())]
+        scores = [r.map({p: NormalDist().inv_cdf(p - 0.5 / len(r)) for p in r.unique()}) for r in ranks]
+        terms = [copula._score_terms(s) for s in shares.values()]
+        assert copula.hidden_correlation(np.corrcoef(*scores)[0, 1], *terms) == pytest.approx(hidden, abs=0.02)
+    valid = copula.nearest_valid(np.array([[1, 0.9, -0.9], [0.9, 1, 0.9], [-0.9, 0.9, 1]]))
+    assert np.allclose(np.diag(valid), 1) and np.linalg.eigvalsh(valid).min() > 0
 
 
 def test_lookalike_billing_history_has_the_learned_outcomes(spark, data_root):
