@@ -95,6 +95,13 @@ def append_staged(spark: SparkSession, root: str, log: str, staged_path: str) ->
     rows.write.mode("append").parquet(log_path(root, log))
 
 
+def append_missing(spark: SparkSession, root: str, log: str, staged_path: str) -> None:
+    """Finish an append that may have broken off: copy those staged rows whose ids the log lacks."""
+    rows = spark.read.parquet(staged_path).select(*log_columns(log))
+    rows.join(stored_ids(spark, root, log), "event_id", "left_anti").select(*log_columns(log)) \
+        .write.mode("append").parquet(log_path(root, log))
+
+
 def stored_ids(spark: SparkSession, root: str, log: str) -> DataFrame:
     """event_id column of a stored log (the scan reads only that column)."""
     return read_store_log(spark, root, log).select("event_id")

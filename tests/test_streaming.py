@@ -10,6 +10,7 @@ from subledger.operators import marts, staging
 from subledger.plans import loading
 from subledger.sources import bronze
 from subledger.sources.tables import read_landing, read_log
+from subledger.streaming import ingest
 from subledger.streaming.ingest import run_landing_stream
 from subledger.streaming.marts import (
     read_churn_alerts, read_engagement, start_churn_alerts, start_engagement, start_payment_reliability)
@@ -61,6 +62,61 @@ def test_stream_of_split_batches_with_restart_equals_batch_load(spark, sf001, sc
     assert reports["rows_landed"].sum() == pq.read_metadata(os.path.join(sf001, f"{log}_landing.parquet")).num_rows
 
 
+def test_running_stream_loads_each_batch_soon_after_its_last_row(spark, sf001, scratch):
+    log, landing_dir = "product", os.path.join(scratch, "landing")
+    table = pq.read_table(os.path.join(sf001, f"{log}_landing.parquet")).sort_by("arrival_seq")
+    sizes = {b: table.filter(pc.equal(table["load_batch"], b)).num_rows for b in pc.unique(table["load_batch"]).to_pylist()}
+    os.makedirs(landing_dir)
+    root, ck, work = (os.path.join(scratch, n) for n in ("store", "ck", "work"))
+    bronze.seed_store(spark, sf001, root, (log,))
+    ends, total = {}, 0
+    for b, n in sizes.items():
+        total += n
+        ends[b] = total
+    # Rows land in pieces that cut through batches; the third piece comes before the second.
+    step = table.num_rows // 6 + 1
+    order, landed = [0, 2, 1, 3, 4, 5], set()
+    for n in order:
+        pq.write_table(table.slice(n * step, step), os.path.join(landing_dir, f"part-{n}.parquet"))
+        landed.add(n)
+        run_landing_stream(spark, landing_dir, root, log, ck, work, batches_complete=False)
+        whole = next(i for i in range(7) if i not in landed) * step  # rows without a gap
+        want = {b for b, end in ends.items() if end < whole and end < table.num_rows}
+        reports = os.path.join(work, f"trigger_reports_{log}")
+        got = {r[0] for r in spark.read.parquet(reports).select("load_batch").collect()} if os.path.exists(reports) else set()
+        assert got == want, n
+    ingest.release_landed(spark, root, log, work)
+    batch_root = os.path.join(scratch, "batch_store")
+    bronze.seed_store(spark, sf001, batch_root, (log,))
+    loading.load_landing(spark, batch_root, log, read_landing(spark, sf001, log), os.path.join(scratch, "b"))
+    assert normalized(bronze.read_store_log(spark, root, log).collect()) == normalized(bronze.read_store_log(spark, batch_root, log).collect())
+
+
+@pytest.mark.parametrize("broken", ["before the append", "after the append"])
+def test_a_release_that_broke_off_reports_what_it_inserted(spark, sf001, scratch, monkeypatch, broken):
+    root, ck, work = (os.path.join(scratch, n) for n in ("store", "ck", "work"))
+    bronze.seed_store(spark, sf001, root, ("billing",))
+    stored = bronze.read_store_log(spark, root, "billing").count()
+    append = bronze.append_staged
+
+    def breaks(*args):
+        if broken == "after the append":
+            append(*args)
+        raise RuntimeError("made up for the test")
+
+    landing = os.path.join(sf001, "billing_landing*.parquet")
+    for table in ("release_billing/0/chosen", "trigger_reports_billing"):  # what writes leave that broke off even earlier
+        os.makedirs(os.path.join(work, table, "_temporary"))
+    with monkeypatch.context() as m:
+        m.setattr(bronze, "append_staged", breaks)
+        with pytest.raises(RuntimeError):
+            run_landing_stream(spark, landing, root, "billing", ck, work)
+    run_landing_stream(spark, landing, root, "billing", ck, work)
+    reports = spark.read.parquet(os.path.join(work, "trigger_reports_billing")).toPandas()
+    log = bronze.read_store_log(spark, root, "billing")
+    assert reports["rows_inserted"].sum() == log.count() - stored > 0 and log.count() == log.select("event_id").distinct().count()
+
+
 def _split_log(src: str, dest: str, parts: int) -> list[str]:
     t = pq.read_table(src)
     t = t.take(pc.sort_indices(t, [("ingested_ts", "ascending"), ("event_id", "ascending")]))
