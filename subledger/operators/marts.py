@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,10 +135,11 @@ def mart_failure_reason_monthly(payments: DataFrame) -> DataFrame:
     per_pair = (payments.where(name.isin(SUCCEEDED, FAILED))
                 .groupBy(utc_month("event_ts").alias("month_start"), "invoice_id")
                 .agg(F.collect_set(F.when(name == FAILED, payload_reason("raw_payload"))).alias("reasons")))
-    totals = per_pair.groupBy("month_start").agg(F.count(F.lit(1)).alias("total_invoices"))
-    failed = (per_pair.select("month_start", F.explode("reasons").alias("failure_reason"))
+    # A NULL beside an invoice's reasons counts the invoice itself; from here on there is one row per month and reason.
+    counts = (per_pair.select("month_start", F.explode(F.concat("reasons", F.array(F.lit(None).cast("string")))).alias("failure_reason"))
               .groupBy("month_start", "failure_reason").agg(F.count(F.lit(1)).alias("failed_invoices")))
-    return (failed.join(totals, "month_start", "inner")
+    total = F.max(F.when(F.col("failure_reason").isNull(), F.col("failed_invoices"))).over(Window.partitionBy("month_start"))
+    return (counts.withColumn("total_invoices", total).where("failure_reason is not null")
             .select("month_start", "failure_reason", "failed_invoices", "total_invoices",
                     div_or_null("failed_invoices", "total_invoices").alias("failure_rate_pct")))
 

@@ -37,6 +37,11 @@ def test_no_python_in_plan(spark, sf0001, name):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
+def test_failure_reasons_take_one_scan(spark, sf0001):
+    plan = silver_gold.mart_failure_reason_monthly(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_hot_customer_changes_no_result(spark):
     # Made-up logs in which one customer holds a third of every log's rows.
     rnd = random.Random(5)
