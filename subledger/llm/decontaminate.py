@@ -10,6 +10,8 @@ exact similarity of their shingles, each weighing as often as it occurs.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +41,15 @@ def _fingerprint(shingles: str) -> Column:
 
 def _blocks(fingerprint: str, wrong_bits: int) -> Column:
     """Every block of a fingerprint (number, 16 bits) with up to ``wrong_bits`` bits turned."""
-    return F.expr(f"flatten(transform(sequence(0, 3), b -> transform("
-                  f"filter(sequence(0, 65535), m -> bit_count(m) <= {wrong_bits}), "
+    turned = [sum(1 << bit for bit in bits) for n in range(wrong_bits + 1) for bits in combinations(range(16), n)]
+    return F.expr(f"flatten(transform(sequence(0, 3), b -> transform(array({', '.join(map(str, turned))}), "
                   f"m -> (b << 16) | ((cast(shiftrightunsigned({fingerprint}, 16 * b) & 65535 as int)) ^ m))))")
 
 
 def _counted(shingles: str) -> Column:
     """Shingles told apart by their occurrence, so that set operations respect how often each occurs."""
-    return F.expr(f"transform(array_sort({shingles}), (h, i) -> xxhash64(h, i - array_position(array_sort({shingles}), h)))")
+    # The outer array holds the sorted shingles, so that they are sorted once and not for each of them.
+    return F.expr(f"transform(array(array_sort({shingles})), s -> transform(s, (h, i) -> xxhash64(h, i - array_position(s, h))))[0]")
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
