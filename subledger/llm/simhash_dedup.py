@@ -91,13 +91,16 @@ def linked_fingerprints(classes: DataFrame, block: int = 1000) -> DataFrame:
     """Connected fingerprints (id, root), given distinct ones with their number of copies (fingerprint, copies).
 
     The links found are enough to connect all fingerprints within the radius of each other, not all pairs of them.
+    Joins of index entries are merge joins: Spark sizes a side by the stored table it comes from, not by the many entries made of each
+    row, and would broadcast them through the driver.
     """
     entries = classes.select("fingerprint", "copies", F.posexplode(F.array(*[
         F.col("fingerprint").bitwiseAND(F.lit(_mask(*chain))) for chain in CHAINS])).alias("chain", "bits"))
     shared = (entries.groupBy("chain", "bits")
               .agg(F.count(F.lit(1)).alias("members"), F.max(F.struct("copies", "fingerprint")).alias("most"))
               .where("members > 1").select("chain", "bits", F.col("most.fingerprint").alias("pick")))
-    buckets = staged(entries.join(shared, ["chain", "bits"]).select("chain", "bits", "fingerprint", "pick"), "simhash-buckets")
+    buckets = staged(entries.join(shared.hint("merge"), ["chain", "bits"])
+                     .select("chain", "bits", "fingerprint", "pick"), "simhash-buckets")
     links = staged(buckets.where("fingerprint <> pick").where(_near("fingerprint", "pick"))
                    .select(*_pairs("fingerprint", "pick")).distinct(), "simhash-links")
 
@@ -108,7 +111,7 @@ def linked_fingerprints(classes: DataFrame, block: int = 1000) -> DataFrame:
         F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"),
         F.max(F.expr("if(fingerprint = pick, root, null)")).alias("main"))
         .where("low < high").select("chain", "bits", "main", F.ceil(F.col("members") / block).cast("int").alias("blocks")))
-    members = staged(labelled.join(still_open, ["chain", "bits"]).select(
+    members = staged(labelled.join(still_open.hint("merge"), ["chain", "bits"]).select(
         "chain", "bits", "fingerprint", "root", "main", "blocks",
         F.expr("cast(pmod(xxhash64(fingerprint), blocks) as int)").alias("own")), "simhash-open")
     # Of two linked members with different roots, one at least is outside the pick's component: that one meets the whole bucket,
@@ -117,7 +120,8 @@ def linked_fingerprints(classes: DataFrame, block: int = 1000) -> DataFrame:
     outside = members.where("root <> main").select("chain", "bits", F.col("fingerprint").alias("other"), F.col("root").alias("other_root"),
                                                    F.col("own").alias("i"), every.alias("j"))
     inside = members.select("chain", "bits", "fingerprint", "root", F.col("own").alias("j"), every.alias("i"))
-    found = (outside.join(inside, ["chain", "bits", "i", "j"]).where("root <> other_root").where(_near("fingerprint", "other"))
+    found = (outside.join(inside.hint("merge"), ["chain", "bits", "i", "j"])
+             .where("root <> other_root").where(_near("fingerprint", "other"))
              .select(*_pairs("fingerprint", "other")).distinct())
     return components(staged(links.union(found), "simhash-links"))
 

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 
 from subledger.llm import fill_in_middle, simhash_dedup, spelling
+from subledger.llm.common import staged
 
 SCHEMA = "note string, doc_id long, text string, n long, form string, bits string"
 
@@ -108,6 +109,21 @@ def test_every_link_within_the_radius_connects(spark, block):
     assert [found.get(p, p) for p in prints] == [prints[r] for r in roots]
 
 
+def test_index_entries_are_not_broadcast(spark):
+    """The stored fingerprints are small enough to broadcast, their index entries are not."""
+    draw = random.Random(6)
+    prints = [draw.getrandbits(64) - (1 << 63) for _ in range(20_000)]
+    prints += [p ^ 1 for p in prints[:50]]
+    classes = spark.createDataFrame([(p, 1) for p in prints], "fingerprint long, copies long")
+    stored = staged(classes, "test-fingerprints")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", 16 << 20)
+    try:
+        found = {r.id: r.root for r in simhash_dedup.linked_fingerprints(stored).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {max(p, p ^ 1): min(p, p ^ 1) for p in prints[:50]}
+
+
 def _near(a, b):
     i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
     return a != b and (a[i + 1:] == b[i + 1:] or a[i + 1:] == b[i:] or a[i:] == b[i + 1:])
